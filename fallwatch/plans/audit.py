@@ -43,6 +43,11 @@ def offset_audit(messages: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> Dat
 
 def risk_reason(messages: DataFrame) -> DataFrame:
     """One row per distinct risk position with the first reason it is unusable."""
+    return risk_reason_rows(messages.dropDuplicates(["partition", "offset"]))
+
+
+def risk_reason_rows(messages: DataFrame) -> DataFrame:
+    """Every risk message with its position and first failing check, or ``ok``."""
     text = codec.message_text("value")
     ev = codec.parse_risk(text)
     reason = (F.when(text.isNull(), "null_value")
@@ -51,9 +56,9 @@ def risk_reason(messages: DataFrame) -> DataFrame:
               .when(ev.getField("score").isNull(), "bad_score")
               .when(iso_instant(ev.getField("riskDate")).isNull(), "bad_risk_date")
               .otherwise("ok"))
-    return (messages.dropDuplicates(["partition", "offset"])
-            .select("topic", "partition", "offset", F.col("timestamp").alias("message_time"),
-                    reason.alias("reason"), text.alias("raw_value")))
+    return messages.select("topic", "partition", "offset",
+                           F.col("timestamp").alias("message_time"),
+                           reason.alias("reason"), text.alias("raw_value"))
 
 
 def quarantine(change_messages: DataFrame, risk_messages: DataFrame) -> DataFrame:

@@ -165,12 +165,17 @@ def profile_reason(value_text: Column) -> Column:
             .otherwise("ok"))
 
 
+def validated_rows(messages: DataFrame) -> DataFrame:
+    """Every message with its position and profile reason (replays repeat)."""
+    text = codec.message_text("value")
+    return messages.select("topic", "partition", "offset",
+                           F.col("timestamp").alias("message_time"),
+                           profile_reason(text).alias("reason"), text.alias("raw_value"))
+
+
 def validated(messages: DataFrame) -> DataFrame:
     """One row per distinct position with the message's profile reason."""
-    text = codec.message_text("value")
-    return (messages.dropDuplicates(["partition", "offset"])
-            .select("topic", "partition", "offset", F.col("timestamp").alias("message_time"),
-                    profile_reason(text).alias("reason"), text.alias("raw_value")))
+    return validated_rows(messages.dropDuplicates(["partition", "offset"]))
 
 
 def validation_report(messages: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def summary_by_birth_year(enriched: DataFrame) -> DataFrame:
         F.max("score").alias("max_score"))
 
 
-def _risk_positions(messages: DataFrame) -> DataFrame:
+def risk_positions(messages: DataFrame) -> DataFrame:
+    """Score rows with their message's timestamp, partition and offset."""
     ev = codec.parse_risk(codec.message_text("value"))
     return messages.select(
         ev.getField("customer").alias("customer"), ev.getField("score").alias("score"),
@@ -95,7 +96,8 @@ def _risk_positions(messages: DataFrame) -> DataFrame:
         F.col("offset").alias("r_offset"))
 
 
-def _profile_positions(messages: DataFrame) -> DataFrame:
+def profile_positions(messages: DataFrame) -> DataFrame:
+    """Complete first-member profiles with their message's position."""
     member = codec.decode_base64_text(
         codec.first_entry_element(codec.parse_envelope(codec.message_text("value"))))
     p = codec.parse_profile(member)
@@ -116,10 +118,10 @@ def compacted(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame
     latest profile per key are found with partial aggregates before they meet,
     so neither side is ever joined as all pairs.
     """
-    r = _risk_positions(risk_messages).where(F.col("customer").isNotNull())
+    r = risk_positions(risk_messages).where(F.col("customer").isNotNull())
     last_risk = r.groupBy("customer").agg(F.max_by(
         F.struct("score"), F.struct("r_ts", "r_partition", "r_offset")).alias("r"))
-    p = _profile_positions(change_messages)
+    p = profile_positions(change_messages)
     last_profile = p.groupBy("email").agg(F.max_by(
         F.struct("birthYear"), F.struct("p_ts", "p_offset", "p_pos", "p_partition")).alias("p"))
     joined = last_risk.join(last_profile, last_risk["customer"] == last_profile["email"])
@@ -156,9 +158,9 @@ def enrich_time_bounded(risk_messages: DataFrame, change_messages: DataFrame,
     The time condition is what lets a streaming join drop state; in batch it
     is a filter on the equi-join.
     """
-    r = _risk_positions(risk_messages).select(
+    r = risk_positions(risk_messages).select(
         "customer", "score", F.col("r_ts").alias("risk_message_time"))
-    p = _profile_positions(change_messages).select(
+    p = profile_positions(change_messages).select(
         "email", "birthYear", F.col("p_ts").alias("profile_message_time"))
     cond = ((r["customer"] == p["email"])
             & (p["profile_message_time"] >= r["risk_message_time"] - F.expr(f"INTERVAL {before}"))

@@ -110,7 +110,11 @@ def dedup_events(risk_messages: DataFrame) -> DataFrame:
     The first copy (smallest message time, partition, offset) gives the score
     and position; ``n_copies`` counts every row.
     """
-    rows = risk.decoded_positions(risk_messages).where("is_valid")
+    return dedup_valid_rows(risk.decoded_positions(risk_messages).where("is_valid"))
+
+
+def dedup_valid_rows(rows: DataFrame) -> DataFrame:
+    """``dedup_events`` over already decoded valid rows (batch or stream)."""
     first = F.struct("message_time", "partition", "offset")
     return (rows.groupBy("customer", "risk_time")
             .agg(F.min_by(F.struct("score", "partition", "offset", "message_time"), first)
