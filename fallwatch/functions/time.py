@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # explicit offset (``Z`` or a numeric offset).  A local time without offset
 # is not an instant.
 _OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
-_TIME = r"T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?"
+_TIME = r"T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
 ISO_INSTANT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_TIME}{_OFFSET}$"
 ISO_DATE_OR_INSTANT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}({_TIME}{_OFFSET})?$"
 

@@ -24,6 +24,7 @@ from fallwatch.operators.bandjoin import band_join
 from fallwatch.operators.ordered import (fill_forward_within, ordinal_within,
                                          previous_within)
 from fallwatch.plans import risk
+from fallwatch.plans.sql_fragments import RISK_ROWS, TOKEN_TESTS, one_copy
 from fallwatch.sources import tables
 
 STEPS_PER_TEST = 30
@@ -75,8 +76,7 @@ def fixed_size_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST,
     group shorter than ``steps_per_test`` is dropped.
     """
     t = (taps.where(F.col("customer").isNotNull())
-         .dropDuplicates(["customer", "step_id"])
-         .select("customer", "step_id", "tapped_at"))
+         .groupBy("customer", "step_id").agg(F.min("tapped_at").alias("tapped_at")))
     numbered = ordinal_within(t, ["customer"], ["tapped_at", "step_id"], out="n",
                               bucket_seconds=bucket_seconds)
     test_no = (F.floor((F.col("n") - 1) / steps_per_test) + 1).cast("int")
@@ -314,3 +314,119 @@ def frequent_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_tap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attributable row per step id, in batch."""
     return landed_taps(tables.step_taps(spark, data_dir))[0]
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+TOKEN_ASSESSMENTS_SQL = f"""WITH {TOKEN_TESTS}
+SELECT test_token, customer, n_taps, started, last_tap, completed, finished FROM token_tests"""
+
+_FIXED = """
+d AS (
+  SELECT customer, step_id, min(tapped_at) AS tapped_at FROM step_taps
+  WHERE customer IS NOT NULL GROUP BY customer, step_id
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY tapped_at, step_id) AS n FROM d),
+g AS (
+  SELECT customer, CAST((n - 1) // 30 + 1 AS INTEGER) AS test_no, count(*) AS c,
+         min(tapped_at) AS started, max(tapped_at) AS finished
+  FROM n GROUP BY ALL
+)"""
+
+COMPLETED_ASSESSMENTS_SQL = f"WITH {_FIXED} SELECT customer, test_no, started, finished FROM g WHERE c = 30"
+
+SCORABLE_ASSESSMENTS_SQL = (
+    f"WITH {_FIXED} SELECT customer, test_no, started, finished FROM g WHERE c = 30 AND test_no >= 4")
+
+_NUMBERED = f"""{TOKEN_TESTS},
+numbered AS (
+  SELECT test_token, customer, finished,
+         row_number() OVER (PARTITION BY customer ORDER BY finished, test_token) AS k,
+         count(*) OVER (PARTITION BY customer) AS n
+  FROM token_tests WHERE completed AND customer IS NOT NULL
+)"""
+
+CUSTOMERS_READY_FOR_SCORE_SQL = f"""WITH {_NUMBERED}
+SELECT customer, n AS n_completed, finished AS ready_at FROM numbered WHERE k = 4"""
+
+MISSING_RISK_SCORES_SQL = f"""WITH {_NUMBERED}, {RISK_ROWS},
+s AS (
+  SELECT DISTINCT customer, risk_time FROM risk_parsed
+  WHERE customer IS NOT NULL AND risk_time IS NOT NULL
+)
+SELECT test_token, customer, CAST(k AS INTEGER) AS test_no, finished FROM numbered c
+WHERE k >= 4 AND NOT EXISTS (
+  SELECT 1 FROM s WHERE s.customer = c.customer
+    AND abs(epoch_us(s.risk_time) - epoch_us(c.finished)) <= 60000000)"""
+
+STEP_INTERVAL_STATS_SQL = """
+WITH t AS (
+  SELECT test_token, step_id, min(tapped_at) AS tapped_at, min(customer) AS customer
+  FROM step_taps WHERE test_token IS NOT NULL GROUP BY test_token, step_id
+),
+g AS (
+  SELECT *, (epoch_us(tapped_at) - epoch_us(lag(tapped_at) OVER (PARTITION BY test_token
+             ORDER BY tapped_at, step_id))) / 1e6 AS gap
+  FROM t
+)
+SELECT test_token, min(customer) AS customer, count(gap) AS n_intervals, avg(gap) AS mean_s,
+       stddev_samp(gap) AS stddev_s, min(gap) AS min_s, max(gap) AS max_s
+FROM g GROUP BY test_token HAVING count(gap) >= 1"""
+
+TAP_SESSIONS_SQL = f"""WITH {one_copy("customer IS NOT NULL")},
+o AS (
+  SELECT *, lag(tapped_at) OVER (PARTITION BY customer ORDER BY tapped_at, step_id) AS prev
+  FROM one_copy
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(tapped_at) - epoch_us(prev) > 60000000
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY customer ORDER BY tapped_at, step_id
+                  ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o
+)
+SELECT customer, min(tapped_at) AS session_start, max(tapped_at) AS session_end,
+       count(*) AS n_taps
+FROM s GROUP BY customer, sid"""
+
+REPEATED_STEP_TAPS_SQL = """
+SELECT step_id, count(*) AS n_copies, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM step_taps GROUP BY step_id HAVING count(*) >= 2"""
+
+LATE_STEP_TAPS_SQL = f"""WITH {one_copy()},
+d AS (
+  SELECT CAST(tapped_at AS DATE) AS day,
+         (epoch_us(received_at) - epoch_us(tapped_at)) / 1e6 AS delay
+  FROM one_copy
+)
+SELECT day, count(*) AS n_taps, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       max(delay) AS max_delay_s
+FROM d GROUP BY day"""
+
+ASSESSMENTS_PER_DAY_SQL = f"""WITH {TOKEN_TESTS}
+SELECT CAST(started AS DATE) AS day, count(*) AS n_tests,
+       count(*) FILTER (WHERE completed) AS n_completed,
+       count(DISTINCT customer) AS n_customers
+FROM token_tests GROUP BY 1"""
+
+DAILY_ACTIVE_CUSTOMERS_SQL = f"""WITH {RISK_ROWS},
+t AS (
+  SELECT CAST(tapped_at AS DATE) AS day, count(DISTINCT customer) AS n_tapping
+  FROM step_taps WHERE customer IS NOT NULL GROUP BY 1
+),
+s AS (
+  SELECT CAST(risk_time AS DATE) AS day, count(DISTINCT customer) AS n_scored
+  FROM risk_valid_all GROUP BY 1
+)
+SELECT coalesce(t.day, s.day) AS day, coalesce(n_tapping, 0) AS n_tapping,
+       coalesce(n_scored, 0) AS n_scored
+FROM t FULL OUTER JOIN s ON t.day = s.day"""
+
+STEP_TAP_LANDING_SQL = f"""WITH {one_copy("customer IS NOT NULL AND test_token IS NOT NULL")}
+SELECT step_id, customer, test_token, tapped_at, received_at FROM one_copy"""
+
+FREQUENT_CUSTOMERS_APPROX_SQL = """
+WITH c AS (SELECT customer, count(*) AS n FROM step_taps WHERE customer IS NOT NULL GROUP BY 1)
+SELECT customer, n / (SELECT sum(n) FROM c) AS approx_share FROM c
+WHERE n / (SELECT sum(n) FROM c) >= 0.01"""

@@ -9,6 +9,7 @@ from fallwatch.functions import codec
 from fallwatch.functions.time import iso_instant
 from fallwatch.operators.ordered import previous_within
 from fallwatch.plans import changes
+from fallwatch.plans.sql_fragments import CHANGE_ROWS, RISK_ROWS
 from fallwatch.sources import tables
 
 OFFSET_BUCKET = 100_000
@@ -80,3 +81,51 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable messages of both topics with the reason, in batch."""
     return quarantine(tables.change_feed(spark, data_dir), tables.risk_topic(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+TOPIC_OFFSET_AUDIT_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM change_feed
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM risk_topic
+),
+raw AS (
+  SELECT topic, "partition", count(*) AS n_rows, min("offset") AS min_offset,
+         max("offset") AS max_offset, min("timestamp") AS min_time, max("timestamp") AS max_time
+  FROM m GROUP BY topic, "partition"
+),
+pos AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM m GROUP BY ALL),
+o AS (
+  SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_ts FROM pos
+),
+d AS (
+  SELECT topic, "partition", count(*) AS n_offsets,
+         count(*) FILTER (WHERE ts < prev_ts) AS n_backwards
+  FROM o GROUP BY topic, "partition"
+)
+SELECT topic, "partition", n_rows, n_offsets, n_rows - n_offsets AS n_replayed,
+       min_offset, max_offset, min_time, max_time, n_backwards
+FROM raw JOIN d USING (topic, "partition")"""
+
+BAD_MESSAGE_QUARANTINE_SQL = f"""WITH {CHANGE_ROWS}, {RISK_ROWS},
+c AS (
+  SELECT topic, "partition", "offset", message_time, {changes.PROFILE_REASON} AS reason,
+         v AS raw_value,
+         row_number() OVER (PARTITION BY "partition", "offset" ORDER BY message_time) AS rn
+  FROM change_profiles
+),
+r AS (
+  SELECT topic, "partition", "offset", message_time,
+         CASE WHEN v IS NULL THEN 'null_value' WHEN NOT is_object THEN 'bad_json'
+              WHEN customer IS NULL THEN 'missing_customer' WHEN score IS NULL THEN 'bad_score'
+              WHEN risk_time IS NULL THEN 'bad_risk_date' ELSE 'ok' END AS reason,
+         v AS raw_value,
+         row_number() OVER (PARTITION BY "partition", "offset" ORDER BY message_time) AS rn
+  FROM risk_parsed
+)
+SELECT topic, "partition", "offset", message_time, reason, raw_value FROM c
+WHERE rn = 1 AND reason <> 'ok'
+UNION ALL
+SELECT topic, "partition", "offset", message_time, reason, raw_value FROM r
+WHERE rn = 1 AND reason <> 'ok'"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fallwatch.functions import codec
 from fallwatch.operators.ordered import previous_within
 from fallwatch.operators.ranking import rank_in_groups
+from fallwatch.plans.sql_fragments import B64, CHANGE_ENTRIES, CHANGE_ROWS
 from fallwatch.sources import tables
 
 CUSTOMER_SET = "Customer"
@@ -259,3 +260,90 @@ def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported profile rows encoded as change messages."""
     return encode_profiles(tables.profile_export(spark, data_dir))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+ROUTE_CHANGE_ENTRIES_SQL = f"""WITH {CHANGE_ENTRIES}
+SELECT "partition", "offset", message_time, set_name, member, score, pos, existType, ch, incr
+FROM entries"""
+
+SORTED_SET_SNAPSHOT_SQL = f"""WITH {CHANGE_ENTRIES},
+adds AS (
+  SELECT * FROM entries
+  WHERE existType = 'NONE' AND incr = false AND set_name IS NOT NULL
+    AND member IS NOT NULL AND score IS NOT NULL
+),
+cur AS (
+  SELECT set_name, member, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY set_name, member
+           ORDER BY message_time DESC, "offset" DESC, pos DESC, "partition" DESC) AS rn
+    FROM adds) WHERE rn = 1
+)
+SELECT set_name, member, score,
+       row_number() OVER (PARTITION BY set_name ORDER BY score, member) AS rank
+FROM cur"""
+
+CUSTOMER_PROFILE_CURRENT_SQL = f"""WITH {CHANGE_ENTRIES},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY email
+              ORDER BY message_time DESC, "offset" DESC, pos DESC, "partition" DESC) AS rn,
+         count(*) OVER (PARTITION BY email) AS n_writes
+  FROM members WHERE email IS NOT NULL
+)
+SELECT email, customerName, phone, birthDay, message_time AS updated_at, n_writes
+FROM r WHERE rn = 1"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = f"""WITH {CHANGE_ENTRIES},
+o AS (
+  SELECT *, lag(customerName) OVER w AS pc, lag(phone) OVER w AS pp,
+         lag(birthDay) OVER w AS pb, row_number() OVER w AS rn
+  FROM members WHERE email IS NOT NULL
+  WINDOW w AS (PARTITION BY email ORDER BY message_time, "offset", pos, "partition")
+),
+c AS (
+  SELECT * FROM o
+  WHERE rn = 1 OR customerName IS DISTINCT FROM pc OR phone IS DISTINCT FROM pp
+        OR birthDay IS DISTINCT FROM pb
+)
+SELECT email, customerName, phone, birthDay, message_time AS valid_from,
+       lead(message_time) OVER w2 AS valid_to,
+       row_number() OVER w2 = count(*) OVER (PARTITION BY email) AS is_current
+FROM c WINDOW w2 AS (PARTITION BY email ORDER BY message_time, "offset", pos, "partition")"""
+
+_ONE_CHANGE = f"""WITH {CHANGE_ROWS},
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition", "offset" ORDER BY message_time) AS rn
+    FROM change_profiles) WHERE rn = 1
+)"""
+
+CHANGE_FEED_LANDING_SQL = f"""{_ONE_CHANGE}
+SELECT "partition", "offset", message_time,
+       CASE WHEN regexp_matches(key, '{B64}') THEN try(decode(from_base64(key))) END AS set_name,
+       j->>'$.existType' AS exist_type, try_cast(j->>'$.ch' AS BOOLEAN) AS ch,
+       try_cast(j->>'$.incr' AS BOOLEAN) AS incr, CAST(n_entries AS INTEGER) AS n_entries,
+       v AS value_text
+FROM one"""
+
+PROFILE_REASON = """CASE WHEN v IS NULL THEN 'null_value'
+     WHEN j IS NULL THEN 'bad_envelope'
+     WHEN n_entries IS NULL OR n_entries = 0 THEN 'no_entries'
+     WHEN member IS NULL THEN 'bad_base64'
+     WHEN pj IS NULL THEN 'bad_member'
+     WHEN pj->>'$.email' IS NULL THEN 'missing_email'
+     WHEN pj->>'$.birthDay' IS NULL THEN 'missing_birthday'
+     ELSE 'ok' END"""
+
+PROFILE_VALIDATION_REPORT_SQL = f"""{_ONE_CHANGE}
+SELECT reason, count(*) AS n_messages FROM (SELECT {PROFILE_REASON} AS reason FROM one)
+GROUP BY reason"""
+
+CHANGE_FEED_DEDUP_SQL = """
+SELECT decode(value) AS value_text, "partition" AS first_partition, "offset" AS first_offset,
+       "timestamp" AS first_message_time, n_copies
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS n_copies
+  FROM change_feed WHERE value IS NOT NULL)
+WHERE rn = 1"""

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
 from fallwatch.plans import changes, profiles, risk
+from fallwatch.plans.sql_fragments import (CHANGE_ENTRIES, CHANGE_ROWS, RISK_ROWS,
+                                           enriched_value)
 from fallwatch.sources import tables
 
 ENRICHED_COLUMNS = ["customer", "score", "email", "birthYear"]
@@ -223,3 +225,70 @@ def enriched_risk_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_time_bounded(tables.risk_topic(spark, data_dir),
                                tables.change_feed(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_PAIRS = f"""WITH {RISK_ROWS}, {CHANGE_ROWS},
+pairs AS (
+  SELECT r.customer, r.score, y.email, y.birthYear
+  FROM risk_rows r JOIN birth_years y ON r.customer = y.email
+)"""
+
+ENRICHED_RISK_SQL = f"{_PAIRS} SELECT customer, score, email, birthYear FROM pairs"
+
+ENRICHED_RISK_PUBLISH_SQL = (
+    f"{_PAIRS} SELECT customer AS key, "
+    f"{enriched_value('customer', 'score', 'email', 'birthYear')} AS value FROM pairs")
+
+RISK_WITH_OPTIONAL_BIRTH_YEAR_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ROWS}
+SELECT r.customer, r.score, y.email, y.birthYear
+FROM risk_rows r LEFT JOIN birth_years y ON r.customer = y.email"""
+
+UNMATCHED_RISK_EVENTS_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ROWS}
+SELECT r.customer, r.score FROM risk_rows r
+WHERE r.customer IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM birth_years y WHERE y.email = r.customer)"""
+
+PROFILES_WITHOUT_SCORES_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ROWS}
+SELECT email, count(*) AS n_profile_messages FROM birth_years y
+WHERE NOT EXISTS (SELECT 1 FROM risk_rows r WHERE r.customer = y.email)
+GROUP BY email"""
+
+RISK_BY_BIRTH_YEAR_SQL = f"""{_PAIRS}
+SELECT birthYear, count(*) AS n, count(score) AS n_scored, min(score) AS min_score,
+       avg(CAST(score AS DOUBLE)) AS avg_score, max(score) AS max_score
+FROM pairs GROUP BY birthYear"""
+
+ENRICHED_RISK_COMPACTED_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ROWS},
+last_risk AS (
+  SELECT customer, score FROM (
+    SELECT customer, score, row_number() OVER (PARTITION BY customer
+           ORDER BY message_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM risk_rows WHERE customer IS NOT NULL) WHERE rn = 1
+),
+last_profile AS (
+  SELECT email, birthYear FROM (
+    SELECT email, birthYear, row_number() OVER (PARTITION BY email
+           ORDER BY message_time DESC, "offset" DESC, "partition" DESC) AS rn
+    FROM birth_years) WHERE rn = 1
+)
+SELECT r.customer AS key,
+       {enriched_value('r.customer', 'r.score', 'p.email', 'p.birthYear')} AS value
+FROM last_risk r JOIN last_profile p ON r.customer = p.email"""
+
+ENRICHED_RISK_LATEST_PROFILE_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ENTRIES},
+latest AS (
+  SELECT email, split_part(arg_max(birthDay, (message_time, "offset", pos, "partition")), '-', 1)
+         AS birthYear
+  FROM members WHERE email IS NOT NULL AND birthDay IS NOT NULL GROUP BY email
+)
+SELECT r.customer, r.score, l.email, l.birthYear
+FROM risk_rows r JOIN latest l ON r.customer = l.email"""
+
+ENRICHED_RISK_TIME_BOUNDED_SQL = f"""WITH {RISK_ROWS}, {CHANGE_ROWS}
+SELECT r.customer, r.score, y.email, y.birthYear,
+       r.message_time AS risk_message_time, y.message_time AS profile_message_time
+FROM risk_rows r JOIN birth_years y ON r.customer = y.email
+WHERE y.message_time >= r.message_time - INTERVAL 365 DAYS
+  AND y.message_time <= r.message_time + INTERVAL 1 DAY"""

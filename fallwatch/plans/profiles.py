@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
+from fallwatch.plans.sql_fragments import CHANGE_ROWS
 from fallwatch.sources import tables
 
 
@@ -121,3 +122,22 @@ def birth_year_of_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """``email, birthYear`` decoded from the whole change feed, in batch."""
     return birth_years(tables.change_feed(spark, data_dir))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+CHANGE_MESSAGE_TEXT_SQL = "SELECT decode(value) AS value FROM change_feed"
+
+FIRST_SET_MEMBER_SQL = f"WITH {CHANGE_ROWS} SELECT key, element FROM change_rows"
+
+DECODE_SET_MEMBERS_SQL = f"WITH {CHANGE_ROWS} SELECT key, member FROM change_members"
+
+DECODE_CUSTOMER_PROFILES_SQL = (
+    f"WITH {CHANGE_ROWS} SELECT customerName, email, phone, birthDay FROM profiles")
+
+COMPLETE_PROFILES_SQL = f"WITH {CHANGE_ROWS} SELECT email, birthDay FROM birth_years"
+
+BIRTH_YEAR_OF_PROFILES_SQL = (
+    f"WITH {CHANGE_ROWS} SELECT email, birthDay, birthYear FROM birth_years")
+
+CUSTOMER_BIRTH_YEARS_SQL = f"WITH {CHANGE_ROWS} SELECT email, birthYear FROM birth_years"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
 from fallwatch.functions.time import iso_date, iso_instant
+from fallwatch.plans.sql_fragments import RISK_ROWS
 from fallwatch.sources import tables
 
 
@@ -100,3 +101,22 @@ def risk_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk topic landed once per position, in batch."""
     return landed(tables.risk_topic(spark, data_dir))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+RISK_MESSAGE_TEXT_SQL = "SELECT decode(key) AS key, decode(value) AS value FROM risk_topic"
+
+PARSE_RISK_EVENTS_SQL = (
+    f"WITH {RISK_ROWS} SELECT customer, score, risk_date AS riskDate, risk_time AS riskTime "
+    f"FROM risk_parsed")
+
+RISK_SCORE_FEED_SQL = f"WITH {RISK_ROWS} SELECT customer, score FROM risk_rows"
+
+RISK_TOPIC_LANDING_SQL = f"""WITH {RISK_ROWS},
+one AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY "partition", "offset" ORDER BY message_time) AS rn
+  FROM risk_parsed) WHERE rn = 1)
+SELECT "partition", "offset", message_time, customer, score, risk_date, risk_time,
+       (customer IS NOT NULL AND score IS NOT NULL AND risk_time IS NOT NULL) AS is_valid
+FROM one"""

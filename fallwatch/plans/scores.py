@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fallwatch.functions.time import seconds_between, utc_day
 from fallwatch.operators.ordered import previous_within
 from fallwatch.plans import risk
+from fallwatch.plans.sql_fragments import RISK_ROWS
 from fallwatch.sources import tables
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -195,3 +196,88 @@ def risk_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores far from the customer's own usual score."""
     return outliers(dedup_events(tables.risk_topic(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_LATEST = f"""WITH {RISK_ROWS},
+latest AS (
+  SELECT customer, latest_risk_time, score, n_scores FROM (
+    SELECT customer, score, max(risk_time) OVER (PARTITION BY customer) AS latest_risk_time,
+           count(*) OVER (PARTITION BY customer) AS n_scores,
+           row_number() OVER (PARTITION BY customer
+               ORDER BY risk_time DESC, message_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM risk_valid) WHERE rn = 1
+)"""
+
+CUSTOMER_LATEST_RISK_SQL = f"{_LATEST} SELECT customer, latest_risk_time, score, n_scores FROM latest"
+
+TOP_RISK_CUSTOMERS_SQL = f"""{_LATEST}
+SELECT CAST(row_number() OVER (ORDER BY score, customer) AS INTEGER) AS position,
+       customer, score, latest_risk_time
+FROM latest ORDER BY score, customer LIMIT 10"""
+
+RISK_SCORE_CHANGES_SQL = f"""WITH {RISK_ROWS},
+o AS (
+  SELECT *, lag(score) OVER (PARTITION BY customer
+              ORDER BY risk_time, message_time, "partition", "offset") AS prev_score
+  FROM risk_valid
+)
+SELECT customer, risk_time, "partition", "offset", score, prev_score,
+       CAST(score - prev_score AS FLOAT) AS delta
+FROM o"""
+
+RISK_SCORE_HISTOGRAM_SQL = f"""WITH {RISK_ROWS}
+SELECT score, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM risk_valid GROUP BY score"""
+
+DAILY_RISK_SUMMARY_SQL = f"""WITH {RISK_ROWS}
+SELECT date_trunc('day', risk_time) AS window_start,
+       date_trunc('day', risk_time) + INTERVAL 1 DAY AS window_end,
+       count(*) AS n_scores, count(DISTINCT customer) AS n_customers,
+       avg(CAST(score AS DOUBLE)) AS avg_score
+FROM risk_valid GROUP BY 1, 2"""
+
+ROLLING_RISK_AVERAGE_SQL = f"""WITH {RISK_ROWS},
+w AS (
+  SELECT customer, score,
+         date_trunc('day', risk_time) - to_days(CAST(unnest(range(7)) AS INTEGER)) AS window_start
+  FROM risk_valid
+)
+SELECT customer, window_start, window_start + INTERVAL 7 DAY AS window_end,
+       count(*) AS n_scores, avg(CAST(score AS DOUBLE)) AS avg_score
+FROM w GROUP BY customer, window_start"""
+
+RISK_ARRIVAL_DELAY_SQL = f"""WITH {RISK_ROWS},
+d AS (
+  SELECT CAST(risk_time AS DATE) AS day,
+         (epoch_us(message_time) - epoch_us(risk_time)) / 1e6 AS delay
+  FROM risk_valid
+)
+SELECT day, count(*) AS n, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       min(delay) AS min_delay_s, max(delay) AS max_delay_s
+FROM d GROUP BY day"""
+
+_DEDUP = f"""WITH {RISK_ROWS},
+dedup AS (
+  SELECT customer, risk_time, score, "partition" AS first_partition, "offset" AS first_offset,
+         message_time AS first_message_time, n_copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer, risk_time
+                ORDER BY message_time, "partition", "offset") AS rn,
+           count(*) OVER (PARTITION BY customer, risk_time) AS n_copies
+    FROM risk_valid_all) WHERE rn = 1
+)"""
+
+RISK_EVENT_DEDUP_SQL = f"""{_DEDUP}
+SELECT customer, risk_time, score, first_partition, first_offset, first_message_time, n_copies
+FROM dedup"""
+
+RISK_SCORE_OUTLIERS_SQL = f"""{_DEDUP},
+stats AS (
+  SELECT customer, count(*) AS n, avg(CAST(score AS DOUBLE)) AS mean,
+         stddev_samp(CAST(score AS DOUBLE)) AS stddev
+  FROM dedup GROUP BY customer
+)
+SELECT d.customer, d.risk_time, d.score, s.mean, s.stddev
+FROM dedup d JOIN stats s USING (customer)
+WHERE s.n >= 5 AND s.stddev > 0 AND abs(d.score - s.mean) > 3 * s.stddev"""

@@ -455,3 +455,38 @@ def run_risk_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_event_dedup(r, paths.table("events"), paths.checkpoint))
     return read_keyed(spark, paths.table("events"))
+
+
+# Test completion on the tap stream -------------------------------------------
+
+def closed_tests(tap_stream: DataFrame, lateness: str = "5 days", gap: str = "2 days",
+                 steps_per_test: int = assessments.STEPS_PER_TEST) -> DataFrame:
+    """Each test token summarised once its taps can no longer change.
+
+    Taps are de-duplicated by step_id within the watermark, then grouped per
+    token in an event-time session window: a token's taps (seconds apart, a
+    skewed device clock at most a day off) form one session, and append mode
+    emits it once the watermark - the newest tap time minus ``lateness`` -
+    passes the session's end.  Late uploads within ``lateness`` still count.
+    The per-token state holds that token's taps only (a test has about 30),
+    which is what the 30th-tap time needs.
+    """
+    taps = (tap_stream.withWatermark("tapped_at", lateness)
+            .dropDuplicatesWithinWatermark(["step_id"])
+            .where(F.col("test_token").isNotNull()))
+    ordered = F.array_sort(F.collect_list(F.struct("tapped_at", "step_id")))
+    g = (taps.groupBy("test_token", F.session_window("tapped_at", gap).alias("s"))
+         .agg(F.min("customer").alias("customer"), F.count(F.lit(1)).alias("n_taps"),
+              F.min("tapped_at").alias("started"), F.max("tapped_at").alias("last_tap"),
+              ordered.alias("taps")))
+    completed = F.col("n_taps") >= steps_per_test
+    return g.select("test_token", "customer", "n_taps", "started", "last_tap",
+                    completed.alias("completed"),
+                    F.when(completed, F.element_at("taps", steps_per_test).getField("tapped_at"))
+                    .alias("finished"))
+
+
+def start_test_completion(tap_stream: DataFrame, output: str, checkpoint: str,
+                          lateness: str = "5 days", trigger: dict | None = None) -> StreamingQuery:
+    """Append each closed test to a table, once."""
+    return append_to_table(closed_tests(tap_stream, lateness), output, checkpoint, trigger)

@@ -16,30 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallwatch.sources.files import path_exists, remove_own_folder
+
 DEFAULT_BUCKETS = 64
 BUCKET = "_bucket"
 _SOURCE = "_merge_source"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its (possibly remote) file system."""
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (a staging area)."""
-    p, fs = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def key_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
     """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -111,13 +94,6 @@ def overwrite_batch(batch: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a path on its file system (atomic for folders on HDFS)."""
-    src, fs = _fs_path(spark, source)
-    dst, _ = _fs_path(spark, target)
-    return bool(fs.rename(src, dst))
-
-
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                     partition_by: Sequence[str] = ()):
     """Append a stream to a parquet table; the file sink's log makes it exactly once."""
