@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
 from fallwatch.functions.time import iso_instant
+from fallwatch.operators.once import evaluate_once
 from fallwatch.operators.ordered import previous_within
 from fallwatch.plans import changes
 from fallwatch.plans.sql_fragments import CHANGE_ROWS, RISK_ROWS
@@ -49,17 +50,19 @@ def risk_reason(messages: DataFrame) -> DataFrame:
 
 def risk_reason_rows(messages: DataFrame) -> DataFrame:
     """Every risk message with its position and first failing check, or ``ok``."""
-    text = codec.message_text("value")
-    ev = codec.parse_risk(text)
-    reason = (F.when(text.isNull(), "null_value")
-              .when(~changes.is_json_object(text), "bad_json")
-              .when(ev.getField("customer").isNull(), "missing_customer")
-              .when(ev.getField("score").isNull(), "bad_score")
-              .when(iso_instant(ev.getField("riskDate")).isNull(), "bad_risk_date")
+    text = evaluate_once(messages, raw_value=codec.message_text("value"))
+    parsed = evaluate_once(text, ev=codec.parse_risk("raw_value"),
+                           is_object=changes.is_json_object(F.col("raw_value")))
+    timed = evaluate_once(parsed, risk_time=iso_instant(F.col("ev.riskDate")))
+    reason = (F.when(F.col("raw_value").isNull(), "null_value")
+              .when(~F.col("is_object"), "bad_json")
+              .when(F.col("ev.customer").isNull(), "missing_customer")
+              .when(F.col("ev.score").isNull(), "bad_score")
+              .when(F.col("risk_time").isNull(), "bad_risk_date")
               .otherwise("ok"))
-    return messages.select("topic", "partition", "offset",
-                           F.col("timestamp").alias("message_time"),
-                           reason.alias("reason"), text.alias("raw_value"))
+    return timed.select("topic", "partition", "offset",
+                        F.col("timestamp").alias("message_time"),
+                        reason.alias("reason"), "raw_value")
 
 
 def quarantine(change_messages: DataFrame, risk_messages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
+from fallwatch.operators.once import evaluate_once
 from fallwatch.operators.ordered import previous_within
 from fallwatch.operators.ranking import rank_in_groups
 from fallwatch.plans.sql_fragments import B64, CHANGE_ENTRIES, CHANGE_ROWS
@@ -37,10 +38,12 @@ def route_entries(messages: DataFrame, set_name: str | None = None) -> DataFrame
     null when not numeric), pos (0-based), existType, ch, incr.  With
     ``set_name`` only entries of that set (exact, case-sensitive) are kept.
     """
-    env = codec.parse_envelope(codec.message_text("value"))
-    rows = (messages
-            .select("partition", "offset", F.col("timestamp").alias("message_time"),
-                    env.alias("env"))
+    parsed = evaluate_once(
+        messages.select("partition", "offset", F.col("timestamp").alias("message_time"),
+                        "value"),
+        keep=["partition", "offset", "message_time"],
+        env=codec.parse_envelope(codec.message_text("value")))
+    rows = (parsed
             .select("partition", "offset", "message_time",
                     codec.decode_base64_text("env.key").alias("set_name"),
                     F.col("env.existType").alias("existType"),
@@ -61,14 +64,12 @@ def customer_members(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, pos, message_time, customerName, email,
     phone, birthDay.
     """
-    entries = route_entries(messages, CUSTOMER_SET)
-    p = codec.parse_profile(F.col("member"))
-    return entries.select(
-        "partition", "offset", "pos", "message_time",
-        p.getField("customerName").alias("customerName"),
-        p.getField("email").alias("email"),
-        p.getField("phone").alias("phone"),
-        p.getField("birthDay").alias("birthDay"))
+    entries = route_entries(messages, CUSTOMER_SET).select(
+        "partition", "offset", "pos", "message_time", "member")
+    return (evaluate_once(entries, keep=["partition", "offset", "pos", "message_time"],
+                          p=codec.parse_profile(F.col("member")))
+            .select("partition", "offset", "pos", "message_time",
+                    "p.customerName", "p.email", "p.phone", "p.birthDay"))
 
 
 def snapshot(entries: DataFrame) -> DataFrame:
@@ -149,29 +150,36 @@ def landed(messages: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["partition", "offset"])
 
 
-def profile_reason(value_text: Column) -> Column:
-    """The first reason a change message cannot give a profile, or ``ok``."""
-    env = codec.parse_envelope(value_text)
-    element = codec.first_entry_element(env)
-    member = codec.decode_base64_text(element)
-    profile = codec.parse_profile(member)
-    entries = env.getField("zSetEntries")
-    return (F.when(value_text.isNull(), "null_value")
-            .when(~is_json_object(value_text), "bad_envelope")
-            .when(entries.isNull() | (F.size(entries) == 0), "no_entries")
-            .when(member.isNull(), "bad_base64")
-            .when(~is_json_object(member), "bad_member")
-            .when(profile.getField("email").isNull(), "missing_email")
-            .when(profile.getField("birthDay").isNull(), "missing_birthday")
-            .otherwise("ok"))
+def with_profile_reason(messages: DataFrame) -> DataFrame:
+    """Adds ``reason``: the first check a message's profile fails, or ``ok``.
+
+    Each layer is decoded once per message (see ``evaluate_once``), so the
+    chain of checks reads plain columns.
+    """
+    text = evaluate_once(messages, raw_value=codec.message_text("value"))
+    env = evaluate_once(text, env=codec.parse_envelope("raw_value"),
+                        env_ok=is_json_object(F.col("raw_value")))
+    member = evaluate_once(env, member=codec.decode_base64_text(
+        codec.first_entry_element(F.col("env"))))
+    prof = evaluate_once(member, p=codec.parse_profile("member"),
+                         member_ok=is_json_object(F.col("member")))
+    entries = F.col("env.zSetEntries")
+    reason = (F.when(F.col("raw_value").isNull(), "null_value")
+              .when(~F.col("env_ok"), "bad_envelope")
+              .when(entries.isNull() | (F.size(entries) == 0), "no_entries")
+              .when(F.col("member").isNull(), "bad_base64")
+              .when(~F.col("member_ok"), "bad_member")
+              .when(F.col("p.email").isNull(), "missing_email")
+              .when(F.col("p.birthDay").isNull(), "missing_birthday")
+              .otherwise("ok"))
+    return prof.withColumn("reason", reason)
 
 
 def validated_rows(messages: DataFrame) -> DataFrame:
     """Every message with its position and profile reason (replays repeat)."""
-    text = codec.message_text("value")
-    return messages.select("topic", "partition", "offset",
-                           F.col("timestamp").alias("message_time"),
-                           profile_reason(text).alias("reason"), text.alias("raw_value"))
+    return with_profile_reason(messages).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
+        "reason", "raw_value")
 
 
 def validated(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
+from fallwatch.operators.once import evaluate_once
 from fallwatch.plans import changes, profiles, risk
 from fallwatch.plans.sql_fragments import (CHANGE_ENTRIES, CHANGE_ROWS, RISK_ROWS,
                                            enriched_value)
@@ -91,23 +92,26 @@ def summary_by_birth_year(enriched: DataFrame) -> DataFrame:
 
 def risk_positions(messages: DataFrame) -> DataFrame:
     """Score rows with their message's timestamp, partition and offset."""
-    ev = codec.parse_risk(codec.message_text("value"))
-    return messages.select(
-        ev.getField("customer").alias("customer"), ev.getField("score").alias("score"),
+    parsed = evaluate_once(messages, keep=["timestamp", "partition", "offset"],
+                           ev=codec.parse_risk(codec.message_text("value")))
+    return parsed.select(
+        F.col("ev.customer").alias("customer"), F.col("ev.score").alias("score"),
         F.col("timestamp").alias("r_ts"), F.col("partition").alias("r_partition"),
         F.col("offset").alias("r_offset"))
 
 
 def profile_positions(messages: DataFrame) -> DataFrame:
     """Complete first-member profiles with their message's position."""
-    member = codec.decode_base64_text(
-        codec.first_entry_element(codec.parse_envelope(codec.message_text("value"))))
-    p = codec.parse_profile(member)
-    return (messages.select(
-                p.getField("email").alias("email"),
-                codec.birth_year(p.getField("birthDay")).alias("birthYear"),
-                F.col("timestamp").alias("p_ts"), F.col("offset").alias("p_offset"),
-                F.lit(0).alias("p_pos"), F.col("partition").alias("p_partition"))
+    pos = ["timestamp", "offset", "partition"]
+    env = evaluate_once(messages, keep=pos,
+                        env=codec.parse_envelope(codec.message_text("value")))
+    member = evaluate_once(env, keep=pos, member=codec.decode_base64_text(
+        codec.first_entry_element(F.col("env"))))
+    p = evaluate_once(member, keep=pos, p=codec.parse_profile("member"))
+    return (p.select(F.col("p.email").alias("email"),
+                     codec.birth_year(F.col("p.birthDay")).alias("birthYear"),
+                     F.col("timestamp").alias("p_ts"), F.col("offset").alias("p_offset"),
+                     F.lit(0).alias("p_pos"), F.col("partition").alias("p_partition"))
             .where(F.col("email").isNotNull() & F.col("birthYear").isNotNull()))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
+from fallwatch.operators.once import evaluate_once
 from fallwatch.plans.sql_fragments import CHANGE_ROWS
 from fallwatch.sources import tables
 
@@ -51,11 +52,14 @@ def decoded_profiles(messages: DataFrame) -> DataFrame:
     """The first member of each message read as a customer profile.
 
     One row per message; a message without a usable member gives a row of
-    nulls.
+    nulls.  Each layer (envelope, member, profile) is parsed once per message,
+    however many later filters and projections use its fields.
     """
-    member = codec.decode_base64_text(
-        codec.first_entry_element(codec.parse_envelope(codec.message_text("value"))))
-    return (messages.select(codec.parse_profile(member).alias("p"))
+    env = evaluate_once(messages, keep=[],
+                        env=codec.parse_envelope(codec.message_text("value")))
+    member = evaluate_once(env, keep=[],
+                           member=codec.decode_base64_text(codec.first_entry_element(F.col("env"))))
+    return (evaluate_once(member, keep=[], p=codec.parse_profile("member"))
             .select("p.customerName", "p.email", "p.phone", "p.birthDay"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
 from fallwatch.functions.time import iso_date, iso_instant
+from fallwatch.operators.once import evaluate_once
 from fallwatch.plans.sql_fragments import RISK_ROWS
 from fallwatch.sources import tables
 
@@ -42,20 +43,23 @@ def score_rows(messages: DataFrame) -> DataFrame:
 
 
 def decoded_positions(messages: DataFrame) -> DataFrame:
-    """Every message with its topic position and parsed, validated fields."""
-    text = codec.message_text("value")
-    ev = codec.parse_risk(text)
-    risk_time = iso_instant(ev.getField("riskDate"))
-    return messages.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("message_time"),
-        text.alias("raw_value"),
-        ev.getField("customer").alias("customer"),
-        ev.getField("score").alias("score"),
-        iso_date(ev.getField("riskDate")).alias("risk_date"),
-        risk_time.alias("risk_time"),
-        (ev.getField("customer").isNotNull() & ev.getField("score").isNotNull()
-         & risk_time.isNotNull()).alias("is_valid"))
+    """Every message with its topic position and parsed, validated fields.
+
+    The value is parsed once per message even when callers filter on
+    several of its fields.
+    """
+    parsed = evaluate_once(
+        messages.select("topic", "partition", "offset",
+                        F.col("timestamp").alias("message_time"),
+                        codec.message_text("value").alias("raw_value")),
+        ev=codec.parse_risk("raw_value"))
+    timed = evaluate_once(parsed, risk_time=iso_instant(F.col("ev.riskDate")))
+    return timed.select(
+        "topic", "partition", "offset", "message_time", "raw_value",
+        F.col("ev.customer").alias("customer"), F.col("ev.score").alias("score"),
+        iso_date(F.col("ev.riskDate")).alias("risk_date"), "risk_time",
+        (F.col("ev.customer").isNotNull() & F.col("ev.score").isNotNull()
+         & F.col("risk_time").isNotNull()).alias("is_valid"))
 
 
 def one_per_position(rows: DataFrame) -> DataFrame:
