@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions.time import seconds_between, utc_day
 from fallwatch.operators.bandjoin import band_join
-from fallwatch.operators.ordered import (fill_forward_within, ordinal_within,
-                                         previous_within)
+from fallwatch.operators.ordered import ordinal_within, sessionize
 from fallwatch.plans import risk
 from fallwatch.plans.sql_fragments import RISK_ROWS, TOKEN_TESTS, one_copy
 from fallwatch.sources import tables
@@ -151,21 +150,16 @@ def sessions(taps: DataFrame, gap_seconds: int = 60, bucket_seconds: int = 3600)
     """Each customer's taps grouped into sessions split by idle gaps.
 
     A tap starts a session when it follows the customer's previous tap by
-    more than ``gap_seconds``; equal times stay together.
+    more than ``gap_seconds``; equal times stay together.  Sessions are built
+    per hour and merged across hour edges (``operators.ordered.sessionize``),
+    so a customer tapping around the clock is still split over many tasks.
     """
     t = (one_copy_per_step(taps.where(F.col("customer").isNotNull()))
          .select("customer", "step_id", "tapped_at"))
-    order = ["tapped_at", "step_id"]
-    with_prev = previous_within(t, ["customer"], order, ["tapped_at"], prefix="prev_",
-                                bucket_seconds=bucket_seconds)
-    starts = with_prev.withColumn(
-        "start", F.when(F.col("prev_tapped_at").isNull()
-                        | (seconds_between("tapped_at", "prev_tapped_at") > gap_seconds),
-                        F.col("tapped_at")))
-    labelled = fill_forward_within(starts, ["customer"], order, "start", "session_start",
-                                   bucket_seconds=bucket_seconds)
-    return (labelled.groupBy("customer", "session_start")
-            .agg(F.max("tapped_at").alias("session_end"), F.count(F.lit(1)).alias("n_taps")))
+    return (sessionize(t, ["customer"], "tapped_at", ["step_id"], gap_seconds=gap_seconds,
+                       bucket_seconds=bucket_seconds)
+            .select("customer", "session_start", "session_end",
+                    F.col("n_rows").alias("n_taps")))
 
 
 def repeated(taps: DataFrame) -> DataFrame:

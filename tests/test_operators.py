@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fallwatch.operators.bandjoin import band_join
 from fallwatch.operators.components import connected_components
-from fallwatch.operators.ordered import fill_forward_within, ordinal_within, previous_within
+from fallwatch.operators.ordered import (fill_forward_within, ordinal_within, previous_within,
+                                         sessionize)
 from fallwatch.operators.ranking import rank_in_groups
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -120,3 +121,29 @@ def test_connected_components_equal_union_find(spark, shape):
     n = spark.createDataFrame([(x,) for x in nodes], "node string")
     got = {r.node: r.component for r in connected_components(e, n).collect()}
     assert got == _union_find(nodes, edges)
+
+
+@pytest.mark.parametrize("bucket", [30, 600, 10**9])
+def test_sessionize_equals_sequential_scan(spark, bucket):
+    rng = random.Random(13)
+    rows = []
+    for i in range(2500):
+        key = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
+        t = T0 + dt.timedelta(seconds=rng.choice([rng.randint(0, 20_000), 500, 560, 620]))
+        rows.append((key, t, i))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id long")
+    want = set()
+    for key in {r[0] for r in rows}:
+        times = sorted(t for k, t, _ in rows if k == key)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if (t - prev).total_seconds() > 60:
+                want.add((key, int(start.timestamp()), int(prev.timestamp()), n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.add((key, int(start.timestamp()), int(prev.timestamp()), n))
+    got = sessionize(df, ["k"], "ts", ["id"], gap_seconds=60, bucket_seconds=bucket).select(
+        "k", F.unix_seconds("session_start").alias("s"), F.unix_seconds("session_end").alias("e"),
+        "n_rows")
+    assert {(r.k, r.s, r.e, r.n_rows) for r in got.collect()} == want
