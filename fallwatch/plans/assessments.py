@@ -34,13 +34,17 @@ def one_copy_per_step(taps: DataFrame) -> DataFrame:
     """One row per step_id: the copy received first.
 
     Ties on received_at go to the smallest (tapped_at, customer, test_token).
-    A partial aggregate, so repeated uploads are collapsed before the shuffle.
+    Planned as a top-1 per step id: Spark keeps the first copy per step id
+    inside each task before the shuffle (a partial window group limit), so
+    repeated uploads - however many of one step - are collapsed before they
+    move, and the final pick needs one sort on the reduce side.
     """
-    cols = ["step_id", "customer", "test_token", "tapped_at", "received_at"]
-    return (taps.groupBy("step_id")
-            .agg(F.min_by(F.struct(*cols[1:]),
-                          F.struct("received_at", "tapped_at", "customer", "test_token")).alias("t"))
-            .select("step_id", "t.customer", "t.test_token", "t.tapped_at", "t.received_at"))
+    w = Window.partitionBy("step_id").orderBy(
+        F.col("received_at").asc_nulls_last(), F.col("tapped_at").asc_nulls_last(),
+        F.col("customer").asc_nulls_first(), F.col("test_token").asc_nulls_first())
+    return (taps.select("step_id", "customer", "test_token", "tapped_at", "received_at")
+            .withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST) -> DataFrame:
