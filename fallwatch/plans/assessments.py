@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions.time import seconds_between, utc_day
 from fallwatch.operators.bandjoin import band_join
-from fallwatch.operators.ordered import ordinal_within, sessionize
+from fallwatch.operators.ordered import ordinal_within, previous_within, sessionize
 from fallwatch.plans import risk
 from fallwatch.plans.sql_fragments import RISK_ROWS, TOKEN_TESTS, one_copy
 from fallwatch.sources import tables
@@ -47,26 +47,37 @@ def one_copy_per_step(taps: DataFrame) -> DataFrame:
             .where(F.col("_copy") == 1).drop("_copy"))
 
 
-def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST) -> DataFrame:
+def distinct_token_steps(taps: DataFrame) -> DataFrame:
+    """One row per (test_token, step_id) with the earliest tap time and smallest customer.
+
+    A partial aggregate shuffled on both columns, so even a token holding a
+    large share of the taps is spread over many tasks.
+    """
+    return (taps.where(F.col("test_token").isNotNull())
+            .groupBy("test_token", "step_id")
+            .agg(F.min("tapped_at").alias("tapped_at"), F.min("customer").alias("customer")))
+
+
+def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST,
+                bucket_seconds: int = 3600) -> DataFrame:
     """One row per test token: customer, tap count, start, last tap, completion.
 
     ``customer`` is the smallest non-null customer text of the token's taps;
     ``finished`` is the tapped_at of the ``steps_per_test``-th distinct tap
-    (by tapped_at, then step_id) when the test has that many.  The taps are
-    shuffled once, by token; de-duplication, numbering and the summary all
-    run on that partitioning.
+    (by tapped_at, then step_id) when the test has that many.  Counts and
+    times are partial aggregates; the ``steps_per_test``-th tap is found with
+    the bucketed ordinal, so no token - however many taps it holds - is
+    processed by one task alone.
     """
-    t = taps.where(F.col("test_token").isNotNull()).repartition("test_token")
-    per_step = (t.groupBy("test_token", "step_id")
-                .agg(F.min("tapped_at").alias("tapped_at"), F.min("customer").alias("customer")))
-    w = Window.partitionBy("test_token").orderBy("tapped_at", "step_id")
-    ranked = per_step.withColumn("n", F.row_number().over(w))
-    return (ranked.groupBy("test_token")
-            .agg(F.min("customer").alias("customer"),
-                 F.count(F.lit(1)).alias("n_taps"),
-                 F.min("tapped_at").alias("started"),
-                 F.max("tapped_at").alias("last_tap"),
-                 F.max(F.when(F.col("n") == steps_per_test, F.col("tapped_at"))).alias("finished"))
+    steps = distinct_token_steps(taps)
+    summary = steps.groupBy("test_token").agg(
+        F.min("customer").alias("customer"), F.count(F.lit(1)).alias("n_taps"),
+        F.min("tapped_at").alias("started"), F.max("tapped_at").alias("last_tap"))
+    nth = (ordinal_within(steps.select("test_token", "tapped_at", "step_id"), ["test_token"],
+                          ["tapped_at", "step_id"], out="n", bucket_seconds=bucket_seconds)
+           .where(F.col("n") == steps_per_test)
+           .select("test_token", F.col("tapped_at").alias("finished")))
+    return (summary.join(nth, "test_token", "left")
             .select("test_token", "customer", "n_taps", "started", "last_tap",
                     (F.col("n_taps") >= steps_per_test).alias("completed"), "finished"))
 
@@ -130,18 +141,17 @@ def missing_scores(tests: DataFrame, risk_messages: DataFrame, min_tests: int =
             .select("test_token", "customer", F.col("test_no").cast("int"), "finished"))
 
 
-def interval_stats(taps: DataFrame) -> DataFrame:
+def interval_stats(taps: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Gaps between consecutive taps of each token, summarised per token.
 
-    Like ``token_tests``, the taps are shuffled once by token and every later
-    step reuses that partitioning.
+    The previous tap comes from the bucketed ``previous_within`` and the
+    statistics are partial aggregates, so a token with a huge number of taps
+    is still split over many tasks.
     """
-    t = (taps.where(F.col("test_token").isNotNull()).repartition("test_token")
-         .groupBy("test_token", "step_id")
-         .agg(F.min("tapped_at").alias("tapped_at"), F.min("customer").alias("customer")))
-    w = Window.partitionBy("test_token").orderBy("tapped_at", "step_id")
-    gaps = t.withColumn("gap", seconds_between(F.col("tapped_at"),
-                                               F.lag("tapped_at").over(w)))
+    steps = distinct_token_steps(taps)
+    with_prev = previous_within(steps, ["test_token"], ["tapped_at", "step_id"], ["tapped_at"],
+                                prefix="prev_", bucket_seconds=bucket_seconds)
+    gaps = with_prev.withColumn("gap", seconds_between("tapped_at", "prev_tapped_at"))
     return (gaps.groupBy("test_token")
             .agg(F.min("customer").alias("customer"),
                  F.count("gap").alias("n_intervals"),

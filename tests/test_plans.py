@@ -31,6 +31,14 @@ def test_no_python_in_any_batch_job(spark, tiny_dir):
         assert "EvalPython" not in p and "FlatMapGroupsInPandas" not in p
 
 
-def test_token_summary_shuffles_taps_once(spark, tiny_dir):
-    p = plan(assessments.token_assessments(spark, tiny_dir))
-    assert p.count("Exchange hashpartitioning") == 1
+def test_no_window_spans_a_whole_token_or_customer(spark, tiny_dir):
+    """Windows are per (key, time bucket), over per-bucket summaries, or top-1 per step."""
+    import re
+    for df in (assessments.token_assessments(spark, tiny_dir),
+               assessments.step_interval_stats(spark, tiny_dir),
+               assessments.completed_assessments(spark, tiny_dir),
+               assessments.tap_sessions(spark, tiny_dir)):
+        specs = re.findall(r"windowspecdefinition\(([^)]*?)specifiedwindowframe", plan(df))
+        assert specs
+        for spec in specs:
+            assert "_ord_bucket" in spec or spec.startswith("step_id"), spec
