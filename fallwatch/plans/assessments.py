@@ -48,36 +48,49 @@ def one_copy_per_step(taps: DataFrame) -> DataFrame:
 
 
 def distinct_token_steps(taps: DataFrame) -> DataFrame:
-    """One row per (test_token, step_id) with the earliest tap time and smallest customer.
+    """One row per (test_token, step_id) with the earliest tap time.
 
-    A partial aggregate shuffled on both columns, so even a token holding a
-    large share of the taps is spread over many tasks.
+    A partial hash aggregate shuffled on both columns, so even a token holding
+    a large share of the taps is spread over many tasks.
     """
     return (taps.where(F.col("test_token").isNotNull())
-            .groupBy("test_token", "step_id")
-            .agg(F.min("tapped_at").alias("tapped_at"), F.min("customer").alias("customer")))
+            .groupBy("test_token", "step_id").agg(F.min("tapped_at").alias("tapped_at")))
 
 
-def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST,
-                bucket_seconds: int = 3600) -> DataFrame:
+def token_customers(taps: DataFrame) -> DataFrame:
+    """The smallest non-null customer text per token.
+
+    Distinct (token, customer) pairs are formed first with a hash aggregate
+    (a token has one or two spellings), so the string minimum only runs on
+    that small table.
+    """
+    pairs = (taps.where(F.col("test_token").isNotNull() & F.col("customer").isNotNull())
+             .select("test_token", "customer").distinct())
+    return pairs.groupBy("test_token").agg(F.min("customer").alias("customer"))
+
+
+def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST) -> DataFrame:
     """One row per test token: customer, tap count, start, last tap, completion.
 
     ``customer`` is the smallest non-null customer text of the token's taps;
     ``finished`` is the tapped_at of the ``steps_per_test``-th distinct tap
     (by tapped_at, then step_id) when the test has that many.  Counts and
-    times are partial aggregates; the ``steps_per_test``-th tap is found with
-    the bucketed ordinal, so no token - however many taps it holds - is
-    processed by one task alone.
+    times are partial hash aggregates.  The ``steps_per_test``-th tap is a
+    top-k per token: Spark keeps at most ``steps_per_test`` taps per token in
+    each task before the shuffle (a partial window group limit), so a token
+    with any number of taps moves and sorts at most that many rows per task.
     """
     steps = distinct_token_steps(taps)
     summary = steps.groupBy("test_token").agg(
-        F.min("customer").alias("customer"), F.count(F.lit(1)).alias("n_taps"),
+        F.count(F.lit(1)).alias("n_taps"),
         F.min("tapped_at").alias("started"), F.max("tapped_at").alias("last_tap"))
-    nth = (ordinal_within(steps.select("test_token", "tapped_at", "step_id"), ["test_token"],
-                          ["tapped_at", "step_id"], out="n", bucket_seconds=bucket_seconds)
+    w = Window.partitionBy("test_token").orderBy("tapped_at", "step_id")
+    nth = (steps.withColumn("n", F.row_number().over(w))
+           .where(F.col("n") <= steps_per_test)
            .where(F.col("n") == steps_per_test)
            .select("test_token", F.col("tapped_at").alias("finished")))
-    return (summary.join(nth, "test_token", "left")
+    return (summary.join(token_customers(taps), "test_token", "left")
+            .join(nth, "test_token", "left")
             .select("test_token", "customer", "n_taps", "started", "last_tap",
                     (F.col("n_taps") >= steps_per_test).alias("completed"), "finished"))
 
@@ -152,12 +165,14 @@ def interval_stats(taps: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     with_prev = previous_within(steps, ["test_token"], ["tapped_at", "step_id"], ["tapped_at"],
                                 prefix="prev_", bucket_seconds=bucket_seconds)
     gaps = with_prev.withColumn("gap", seconds_between("tapped_at", "prev_tapped_at"))
-    return (gaps.groupBy("test_token")
-            .agg(F.min("customer").alias("customer"),
-                 F.count("gap").alias("n_intervals"),
-                 F.avg("gap").alias("mean_s"), F.stddev_samp("gap").alias("stddev_s"),
-                 F.min("gap").alias("min_s"), F.max("gap").alias("max_s"))
-            .where(F.col("n_intervals") >= 1))
+    stats = (gaps.groupBy("test_token")
+             .agg(F.count("gap").alias("n_intervals"),
+                  F.avg("gap").alias("mean_s"), F.stddev_samp("gap").alias("stddev_s"),
+                  F.min("gap").alias("min_s"), F.max("gap").alias("max_s"))
+             .where(F.col("n_intervals") >= 1))
+    return (stats.join(token_customers(taps), "test_token", "left")
+            .select("test_token", "customer", "n_intervals", "mean_s", "stddev_s",
+                    "min_s", "max_s"))
 
 
 def sessions(taps: DataFrame, gap_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
