@@ -34,7 +34,7 @@ from fallwatch.sources.tables import CHANGE_FEED, RISK_TOPIC, STEP_TAPS
 from fallwatch.sources.topics import kafka_options, read_topic_stream
 from fallwatch.streaming.runner import AVAILABLE_NOW, await_all, new_job_paths
 from fallwatch.streaming.sinks import (BUCKET, append_to_table, key_bucket, merge_keyed,
-                                       overwrite_batch, path_exists, read_keyed)
+                                       overwrite_batch, path_exists, read_keyed, replace_keys)
 
 # Lateness allowance of event-time state.  Late uploads of scores and taps
 # arrive up to a few days after the event and device clocks can run a day
@@ -261,9 +261,10 @@ def start_profile_history(change_stream: DataFrame, members: str, history: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep every email's version history, closing the previous current row.
 
-    Members are stored bucketed by email; each batch recomputes the history
-    of the buckets it touches from their members, so writes that arrive out
-    of order still land in the right place.
+    Members are stored bucketed by email.  Each batch recomputes the history
+    of the emails it touches from all their stored members - so writes that
+    arrive out of order still land in the right place - and replaces those
+    emails' rows in the history table.
     """
     def write(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
@@ -274,10 +275,10 @@ def start_profile_history(change_stream: DataFrame, members: str, history: str,
         touched = [r[0] for r in m.select(key_bucket(["email"], buckets)).distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(members).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        rows = changes.profile_history(stored).withColumn(BUCKET, key_bucket(["email"], buckets))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(history))
+        emails = m.select("email").distinct()
+        stored = (spark.read.parquet(members).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+                  .join(emails, "email", "left_semi"))
+        replace_keys(changes.profile_history(stored), history, ["email"], buckets=buckets)
     return _foreach(change_stream, write, checkpoint, trigger)
 
 

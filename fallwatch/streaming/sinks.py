@@ -67,14 +67,51 @@ def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
                        .alias("_row"))
                   .select(*keys, "_row.*", BUCKET)
                   .select(*cols, BUCKET))
-        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(staging)
-        try:
-            (spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(path))
-        finally:
-            remove_own_folder(spark, staging)
+        _swap_buckets(merged, path)
+    finally:
+        new.unpersist()
+
+
+def _swap_buckets(rows: DataFrame, path: str) -> None:
+    """Overwrite the buckets present in ``rows`` with them, through a staging copy.
+
+    The rows are written to a staging folder first (the table cannot be read
+    and overwritten by one job).  The staging copy is removed only after the
+    swap succeeded; if the swap fails part-way it stays next to the table, so
+    the touched buckets can be restored from it.
+    """
+    spark = rows.sparkSession
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+    remove_own_folder(spark, staging)
+
+
+def replace_keys(rows: DataFrame, path: str, keys: Sequence[str],
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace every stored row of the keys present in ``rows`` by ``rows``.
+
+    For tables holding several rows per key (a version history): the keys in
+    ``rows`` lose all their stored rows and get exactly the new ones; other
+    keys in the touched buckets are kept as they are.
+    """
+    spark = rows.sparkSession
+    keys = list(keys)
+    cols = list(rows.columns)
+    new = rows.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
+    try:
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        combined = new.select(*cols, BUCKET)
+        if path_exists(spark, path):
+            old = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+                   .select(*cols, BUCKET))
+            kept = old.join(new.select(*keys).distinct(), keys, "left_anti").select(*cols, BUCKET)
+            combined = kept.unionByName(combined)
+        _swap_buckets(combined, path)
     finally:
         new.unpersist()
 

@@ -95,3 +95,27 @@ def test_tap_landing_rerun_changes_nothing(spark, tiny_dir):
     landed = read_keyed(spark, f"{root}/taps")
     assert landed.count() == landed.select("step_id").distinct().count()
     assert landed.where(F.col("customer").isNull() | F.col("test_token").isNull()).count() == 0
+
+
+def test_profile_history_with_out_of_order_writes(spark):
+    import datetime as dt
+    from fallwatch.plans import changes
+    root = tempfile.mkdtemp(prefix="history-")
+    src, members, history, ckpt = (f"{root}/changes", f"{root}/members", f"{root}/history",
+                                   f"{root}/ckpt")
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    a = change_value([profile(email="h@x.test", phone="5550000001")])
+    b = change_value([profile(email="h@x.test", phone="5550000002")])
+    messages(spark, [a, a], start=t0).write.parquet(src)
+    await_all(jobs.start_profile_history(_stream(spark, src), members, history, ckpt))
+    # a write of another version lands between the two earlier ones, and a later one follows
+    messages(spark, [b], start=t0 + dt.timedelta(milliseconds=500), first_offset=2,
+             partition=1).write.mode("append").parquet(src)
+    messages(spark, [b], start=t0 + dt.timedelta(days=1), first_offset=3).write.mode(
+        "append").parquet(src)
+    await_all(jobs.start_profile_history(_stream(spark, src), members, history, ckpt))
+    got = sorted((r.phone, r.valid_from, r.valid_to, r.is_current)
+                 for r in read_keyed(spark, history).collect())
+    want = sorted((r.phone, r.valid_from, r.valid_to, r.is_current) for r in changes.profile_history(
+        changes.customer_members(spark.read.parquet(src))).collect())
+    assert got == want and len(got) == 4
