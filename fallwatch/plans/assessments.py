@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions.time import seconds_between, utc_day
 from fallwatch.operators.bandjoin import band_join
-from fallwatch.operators.ordered import ordinal_within, previous_within, sessionize
+from fallwatch.operators.ordered import (DEFAULT_BUCKET_SECONDS, ordinal_within,
+                                         previous_within, sessionize)
 from fallwatch.plans import risk
 from fallwatch.plans.sql_fragments import RISK_ROWS, TOKEN_TESTS, one_copy
 from fallwatch.sources import tables
@@ -96,7 +97,7 @@ def token_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST) -> DataFr
 
 
 def fixed_size_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST,
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each customer's distinct taps cut into consecutive tests of fixed size.
 
     Taps are numbered per exact customer text by (tapped_at, step_id); a final
@@ -154,7 +155,8 @@ def missing_scores(tests: DataFrame, risk_messages: DataFrame, min_tests: int =
             .select("test_token", "customer", F.col("test_no").cast("int"), "finished"))
 
 
-def interval_stats(taps: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def interval_stats(taps: DataFrame,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Gaps between consecutive taps of each token, summarised per token.
 
     The previous tap comes from the bucketed ``previous_within`` and the
@@ -175,12 +177,14 @@ def interval_stats(taps: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                     "min_s", "max_s"))
 
 
-def sessions(taps: DataFrame, gap_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
+def sessions(taps: DataFrame, gap_seconds: int = 60,
+             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each customer's taps grouped into sessions split by idle gaps.
 
     A tap starts a session when it follows the customer's previous tap by
     more than ``gap_seconds``; equal times stay together.  Sessions are built
-    per hour and merged across hour edges (``operators.ordered.sessionize``),
+    per time bucket and merged across bucket edges
+    (``operators.ordered.sessionize``),
     so a customer tapping around the clock is still split over many tasks.
     """
     t = (one_copy_per_step(taps.where(F.col("customer").isNotNull()))

@@ -28,14 +28,37 @@ DEFAULT_CONF = {
 }
 
 
+# Additional settings for large clusters (many terabytes).  Shuffles start
+# with many partitions and AQE merges them to ~256 MB; skewed join partitions
+# are split; scans read large splits; streaming state lives in RocksDB with
+# changelog checkpoints so each batch uploads only what changed.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.minBatchesToRetain": "20",
+}
+
+
 def build_session(app_name: str = "fallwatch", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with the library's defaults."""
+                  extra: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Build (or reuse) a session with the library's defaults.
+
+    ``cluster=True`` adds ``CLUSTER_CONF`` for large deployments.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
