@@ -52,6 +52,22 @@ def read_topic_stream(spark: SparkSession, path: str,
     return reader.parquet(folder)
 
 
+def kafka_source_options(servers: str, topic: str, starting_offsets: str = "earliest",
+                         fail_on_data_loss: bool = True,
+                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Source options for subscribing to one Kafka topic.
+
+    ``failOnDataLoss`` is a source option: it decides whether a query stops
+    when retained offsets were deleted before they were read.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
+            "startingOffsets": starting_offsets,
+            "failOnDataLoss": str(fail_on_data_loss).lower()}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str,
                starting_offsets: str = "earliest",
                fail_on_data_loss: bool = True,
@@ -61,18 +77,13 @@ def read_kafka(spark: SparkSession, servers: str, topic: str,
 
     ``starting_offsets`` only applies to a new query; a checkpoint always
     wins.  ``fail_on_data_loss=False`` lets the query continue when retained
-    offsets were deleted before they were read.
+    offsets were deleted before they were read.  Needs the
+    ``spark-sql-kafka-0-10`` package on the class path.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    for key, value in (extra_options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    opts = kafka_source_options(servers, topic, starting_offsets, fail_on_data_loss,
+                                max_offsets_per_trigger)
+    opts.update(extra_options or {})
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def kafka_options(servers: str, topic: str) -> dict[str, str]:
