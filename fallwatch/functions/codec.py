@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fallwatch import schemas
 
@@ -27,9 +28,19 @@ def message_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def parse_envelope(text: Column | str) -> Column:
-    """The change envelope struct; null or non-JSON text gives null fields."""
-    return F.from_json(_col(text), schemas.CHANGE_ENVELOPE)
+def _narrow(schema: StructType, fields: tuple[str, ...] | None) -> StructType:
+    if fields is None:
+        return schema
+    return StructType([f for f in schema.fields if f.name in fields])
+
+
+def parse_envelope(text: Column | str, fields: tuple[str, ...] | None = None) -> Column:
+    """The change envelope struct; null or non-JSON text gives null fields.
+
+    ``fields`` limits the parse to those envelope fields, for callers that
+    need only some of them.
+    """
+    return F.from_json(_col(text), _narrow(schemas.CHANGE_ENVELOPE, fields))
 
 
 def first_entry_element(envelope: Column) -> Column:
@@ -53,9 +64,9 @@ def parse_profile(text: Column | str) -> Column:
     return F.from_json(_col(text), schemas.CUSTOMER_PROFILE)
 
 
-def parse_risk(text: Column | str) -> Column:
+def parse_risk(text: Column | str, fields: tuple[str, ...] | None = None) -> Column:
     """A risk event struct (customer, score as float, riskDate as text)."""
-    return F.from_json(_col(text), schemas.RISK_EVENT)
+    return F.from_json(_col(text), _narrow(schemas.RISK_EVENT, fields))
 
 
 def birth_year(birthday: Column | str) -> Column:

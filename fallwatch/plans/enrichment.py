@@ -93,7 +93,8 @@ def summary_by_birth_year(enriched: DataFrame) -> DataFrame:
 def risk_positions(messages: DataFrame) -> DataFrame:
     """Score rows with their message's timestamp, partition and offset."""
     parsed = evaluate_once(messages, keep=["timestamp", "partition", "offset"],
-                           ev=codec.parse_risk(codec.message_text("value")))
+                           ev=codec.parse_risk(codec.message_text("value"),
+                                               fields=("customer", "score")))
     return parsed.select(
         F.col("ev.customer").alias("customer"), F.col("ev.score").alias("score"),
         F.col("timestamp").alias("r_ts"), F.col("partition").alias("r_partition"),
@@ -104,7 +105,8 @@ def profile_positions(messages: DataFrame) -> DataFrame:
     """Complete first-member profiles with their message's position."""
     pos = ["timestamp", "offset", "partition"]
     env = evaluate_once(messages, keep=pos,
-                        env=codec.parse_envelope(codec.message_text("value")))
+                        env=codec.parse_envelope(codec.message_text("value"),
+                                                 fields=("zSetEntries",)))
     member = evaluate_once(env, keep=pos, member=codec.decode_base64_text(
         codec.first_entry_element(F.col("env"))))
     p = evaluate_once(member, keep=pos, p=codec.parse_profile("member"))

@@ -56,7 +56,8 @@ def decoded_profiles(messages: DataFrame) -> DataFrame:
     however many later filters and projections use its fields.
     """
     env = evaluate_once(messages, keep=[],
-                        env=codec.parse_envelope(codec.message_text("value")))
+                        env=codec.parse_envelope(codec.message_text("value"),
+                                                 fields=("zSetEntries",)))
     member = evaluate_once(env, keep=[],
                            member=codec.decode_base64_text(codec.first_entry_element(F.col("env"))))
     return (evaluate_once(member, keep=[], p=codec.parse_profile("member"))

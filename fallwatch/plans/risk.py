@@ -36,10 +36,14 @@ def parsed_events(messages: DataFrame) -> DataFrame:
 
 
 def score_rows(messages: DataFrame) -> DataFrame:
-    """``customer, score`` for every message; the console job's view."""
-    ev = codec.parse_risk(codec.message_text("value"))
-    return messages.select(ev.getField("customer").alias("customer"),
-                           ev.getField("score").alias("score"))
+    """``customer, score`` for every message; the console job's view.
+
+    The value is parsed once per message, also when a join later adds a
+    filter on the customer.
+    """
+    ev = codec.parse_risk(codec.message_text("value"), fields=("customer", "score"))
+    return (evaluate_once(messages, keep=[], ev=ev)
+            .select(F.col("ev.customer").alias("customer"), F.col("ev.score").alias("score")))
 
 
 def decoded_positions(messages: DataFrame) -> DataFrame:
