@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions import codec
+from fallwatch.functions.rawjson import set_entries_as_written
 from fallwatch.operators.once import evaluate_once
 from fallwatch.plans.sql_fragments import CHANGE_ROWS
 from fallwatch.sources import tables
@@ -29,10 +30,17 @@ def change_text(messages: DataFrame) -> DataFrame:
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
-    """Each message parsed into the fixed envelope fields (entry scores as text)."""
-    return (messages
-            .select(codec.parse_envelope(codec.message_text("value")).alias("env"))
-            .select("env.key", "env.existType", "env.ch", "env.incr", "env.zSetEntries"))
+    """Each message parsed into the fixed envelope fields.
+
+    Entry scores are the number text as written on the wire, which Spark's
+    JSON reader cannot keep (see ``functions.rawjson``); the other fields come
+    from the built-in parser.
+    """
+    text = messages.select(codec.message_text("value").alias("v"))
+    env = codec.parse_envelope("v", fields=("key", "existType", "ch", "incr"))
+    return (evaluate_once(text, env=env)
+            .select("env.key", "env.existType", "env.ch", "env.incr",
+                    set_entries_as_written(F.col("v")).alias("zSetEntries")))
 
 
 def first_members(messages: DataFrame) -> DataFrame:

@@ -93,3 +93,50 @@ def test_encoded_profiles_decode_back(spark, odd_dir):
     want = sorted((r.email, r.birthDay.split("-")[0]) for r in export.collect()
                   if r.email is not None and r.birthDay is not None)
     assert decoded == want
+
+
+def test_parse_change_envelopes_equals_python_json(spark, odd_dir):
+    import json
+
+    def expected(value):
+        if value is None:
+            return (None,) * 5
+        try:
+            doc = json.loads(value.decode("utf-8"), parse_float=str, parse_int=str)
+        except ValueError:
+            return (None,) * 5
+        if not isinstance(doc, dict):
+            return (None,) * 5
+
+        def text(v):
+            return v if v is None or isinstance(v, str) else json.dumps(v)
+
+        def flag(v):
+            return v if isinstance(v, bool) else None
+        entries = doc.get("zSetEntries")
+        if isinstance(entries, list):
+            entries = tuple((text(e.get("element")), text(e.get("score"))) for e in entries)
+        else:
+            entries = None
+        return (text(doc.get("key")), text(doc.get("existType")), flag(doc.get("ch")),
+                flag(doc.get("incr")), entries)
+
+    raw = tables.change_feed(spark, odd_dir).select("value").collect()
+    want = sorted((expected(r.value) for r in raw), key=repr)
+    got = [(r.key, r.existType, r.ch, r.incr,
+            None if r.zSetEntries is None else tuple((e.element, e.score) for e in r.zSetEntries))
+           for r in profiles.parse_change_envelopes(spark, odd_dir).collect()]
+    assert sorted(got, key=repr) == want
+
+
+def test_cadence_clusters_are_separated(spark, small_dir):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from fallwatch.plans import cadence
+    clusters = cadence.step_cadence_clusters(spark, small_dir)
+    cols = ["cadence_s", "cadence_spread_s", "gap_spread_s"]
+    raw = VectorAssembler(inputCols=cols, outputCol="raw").transform(clusters)
+    feats = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
+                           withStd=True).fit(raw).transform(raw)
+    silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(feats)
+    assert silhouette > 0.25
