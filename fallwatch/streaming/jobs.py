@@ -464,27 +464,34 @@ def closed_tests(tap_stream: DataFrame, lateness: str = "5 days", gap: str = "2
                  steps_per_test: int = assessments.STEPS_PER_TEST) -> DataFrame:
     """Each test token summarised once its taps can no longer change.
 
-    Taps are de-duplicated by step_id within the watermark, then grouped per
-    token in an event-time session window: a token's taps (seconds apart, a
-    skewed device clock at most a day off) form one session, and append mode
-    emits it once the watermark - the newest tap time minus ``lateness`` -
-    passes the session's end.  Late uploads within ``lateness`` still count.
-    The per-token state holds that token's taps only (a test has about 30),
-    which is what the 30th-tap time needs.
+    Taps are grouped per token in an event-time session window: a token's
+    taps (seconds apart, a skewed device clock at most a day off) form one
+    session, and append mode emits it once the watermark - the newest tap
+    time minus ``lateness`` - passes the session's end.  Late uploads within
+    ``lateness`` still count.  The per-token state holds that token's taps
+    (a test has about 30); repeated uploads of a step are resolved from them
+    exactly as the batch summary does: each step counts once at its earliest
+    tap time, and the customer is the smallest text over all copies.
     """
     taps = (tap_stream.withWatermark("tapped_at", lateness)
-            .dropDuplicatesWithinWatermark(["step_id"])
             .where(F.col("test_token").isNotNull()))
-    ordered = F.array_sort(F.collect_list(F.struct("tapped_at", "step_id")))
     g = (taps.groupBy("test_token", F.session_window("tapped_at", gap).alias("s"))
-         .agg(F.min("customer").alias("customer"), F.count(F.lit(1)).alias("n_taps"),
-              F.min("tapped_at").alias("started"), F.max("tapped_at").alias("last_tap"),
-              ordered.alias("taps")))
-    completed = F.col("n_taps") >= steps_per_test
-    return g.select("test_token", "customer", "n_taps", "started", "last_tap",
+         .agg(F.min("customer").alias("customer"),
+              F.collect_list(F.struct("step_id", "tapped_at")).alias("copies")))
+    by_step = F.array_sort("copies")
+    first_copy = F.filter(by_step, lambda x, i: (i == 0)
+                          | (F.element_at(by_step, i).getField("step_id") != x.getField("step_id")))
+    steps = F.array_sort(F.transform(first_copy, lambda x: F.struct(
+        x.getField("tapped_at").alias("tapped_at"), x.getField("step_id").alias("step_id"))))
+    n_taps = F.size("steps").cast("long")
+    completed = n_taps >= steps_per_test
+    return (g.select("test_token", "customer", steps.alias("steps"))
+            .select("test_token", "customer", n_taps.alias("n_taps"),
+                    F.element_at("steps", 1).getField("tapped_at").alias("started"),
+                    F.element_at("steps", -1).getField("tapped_at").alias("last_tap"),
                     completed.alias("completed"),
-                    F.when(completed, F.element_at("taps", steps_per_test).getField("tapped_at"))
-                    .alias("finished"))
+                    F.when(completed, F.element_at("steps", steps_per_test).getField("tapped_at"))
+                    .alias("finished")))
 
 
 def start_test_completion(tap_stream: DataFrame, output: str, checkpoint: str,
