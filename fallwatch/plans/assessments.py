@@ -270,6 +270,28 @@ def landed_taps(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
+def first_score_delays(tests: DataFrame, risk_messages: DataFrame,
+                       min_tests: int = MIN_TESTS) -> DataFrame:
+    """Per ready customer: when they became scorable, their first score, and the delay.
+
+    A customer is ready at the finish of their ``min_tests``-th completed
+    token test.  Their first score is the earliest valid risk instant with
+    exactly the same customer text; ``n_early_scores`` counts valid scores
+    published before the customer was ready, which the app should never do.
+    Both sides are reduced to one row per customer before they meet.
+    """
+    ready = ready_for_score(tests, min_tests).select("customer", "ready_at")
+    valid = risk.valid_risk(risk_messages).select("customer", "risk_time")
+    joined = valid.join(ready, "customer")
+    per_customer = joined.groupBy("customer").agg(
+        F.min("risk_time").alias("first_risk_time"),
+        F.count(F.when(F.col("risk_time") < F.col("ready_at"), 1)).alias("n_early_scores"))
+    return (ready.join(per_customer, "customer", "left")
+            .select("customer", "ready_at", "first_risk_time",
+                    seconds_between("first_risk_time", "ready_at").alias("delay_s"),
+                    F.coalesce("n_early_scores", F.lit(0)).cast("long").alias("n_early_scores")))
+
+
 # Jobs over the data folder -------------------------------------------------
 
 def token_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,6 +360,12 @@ def frequent_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent(tables.step_taps(spark, data_dir))
 
 
+def first_score_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from becoming scorable to the first published score, per customer."""
+    return first_score_delays(token_tests(tables.step_taps(spark, data_dir)),
+                              tables.risk_topic(spark, data_dir))
+
+
 def step_tap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attributable row per step id, in batch."""
     return landed_taps(tables.step_taps(spark, data_dir))[0]
@@ -457,3 +485,15 @@ FREQUENT_CUSTOMERS_APPROX_SQL = """
 WITH c AS (SELECT customer, count(*) AS n FROM step_taps WHERE customer IS NOT NULL GROUP BY 1)
 SELECT customer, n / (SELECT sum(n) FROM c) AS approx_share FROM c
 WHERE n / (SELECT sum(n) FROM c) >= 0.01"""
+
+FIRST_SCORE_DELAY_SQL = f"""WITH {_NUMBERED}, {RISK_ROWS},
+ready AS (SELECT customer, finished AS ready_at FROM numbered WHERE k = 4),
+s AS (
+  SELECT r.customer, min(v.risk_time) AS first_risk_time,
+         count(*) FILTER (WHERE v.risk_time < r.ready_at) AS n_early_scores
+  FROM ready r JOIN risk_valid v ON v.customer = r.customer GROUP BY r.customer
+)
+SELECT r.customer, r.ready_at, s.first_risk_time,
+       (epoch_us(s.first_risk_time) - epoch_us(r.ready_at)) / 1e6 AS delay_s,
+       coalesce(s.n_early_scores, 0) AS n_early_scores
+FROM ready r LEFT JOIN s USING (customer)"""
