@@ -6,7 +6,7 @@ functions peel that onion one layer at a time.  All of them are narrow
 (map-only) transformations: no shuffle, no state, so they run unchanged on a
 batch dump and on a stream, and scale linearly with the number of messages.
 
-As in the original console job, only the first entry of a message is read and
+By design, only the first entry of a message is read and
 the set name is not checked: any member with an email and a birthday counts
 as a customer.  ``route_entries`` in ``fallwatch.plans.changes`` reads every
 entry and decodes the set name when that is wanted.

@@ -6,7 +6,7 @@ started ``StreamingQuery``.  The transforms are the same functions the batch
 jobs use; only the stateful parts differ:
 
 * the enrichment join keeps both sides' state forever (a profile is written
-  once and scored for years), exactly like the original job;
+  once and scored for years);
 * jobs with event-time windows or de-duplication bound their state with a
   watermark (the lateness allowance);
 * keyed tables are maintained with ``merge_keyed`` in ``foreachBatch``,

@@ -1,4 +1,7 @@
-"""Building small topic tables in tests."""
+"""Building small topic tables in tests.
+
+The default profile (name, email, phone, birthday) is made up for the tests.
+"""
 
 from __future__ import annotations
 
