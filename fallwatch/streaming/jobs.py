@@ -34,13 +34,32 @@ from fallwatch.sources.tables import CHANGE_FEED, RISK_TOPIC, STEP_TAPS
 from fallwatch.sources.topics import kafka_options, read_topic_stream
 from fallwatch.streaming.runner import AVAILABLE_NOW, await_all, new_job_paths
 from fallwatch.streaming.sinks import (BUCKET, append_to_table, key_bucket, merge_keyed,
-                                       overwrite_batch, path_exists, read_keyed, replace_keys)
+                                       overwrite_batch, path_exists, read_appended, read_keyed,
+                                       replace_keys)
 
 # Lateness allowance of event-time state.  Late uploads of scores and taps
 # arrive up to a few days after the event and device clocks can run a day
 # ahead, so a week keeps every real message while still bounding state.
 LATENESS = "7 days"
 
+# Schemas of the result tables, so a replay over empty input still returns a
+# typed, empty result.
+ENRICHED_ROW = "customer STRING, score FLOAT, email STRING, birthYear STRING"
+TIME_BOUNDED_ROW = (ENRICHED_ROW + ", risk_message_time TIMESTAMP, profile_message_time TIMESTAMP")
+BIRTH_YEAR_SUMMARY = ("birthYear STRING, n BIGINT, n_scored BIGINT, min_score FLOAT, "
+                      "avg_score DOUBLE, max_score FLOAT")
+QUARANTINE_ROW = ("topic STRING, partition INT, offset BIGINT, message_time TIMESTAMP, "
+                  "reason STRING, raw_value STRING")
+LATEST_RISK_ROW = "customer STRING, latest_risk_time TIMESTAMP, score FLOAT, n_scores BIGINT"
+PROFILE_ROW = ("email STRING, customerName STRING, phone STRING, birthDay STRING, "
+               "updated_at TIMESTAMP, n_writes BIGINT")
+HISTORY_ROW = ("email STRING, customerName STRING, phone STRING, birthDay STRING, "
+               "valid_from TIMESTAMP, valid_to TIMESTAMP, is_current BOOLEAN")
+DAILY_SUMMARY_ROW = ("window_start TIMESTAMP, window_end TIMESTAMP, n_scores BIGINT, "
+                     "n_customers BIGINT, avg_score DOUBLE")
+EVENT_DEDUP_ROW = ("customer STRING, risk_time TIMESTAMP, score FLOAT, first_partition INT, "
+                   "first_offset BIGINT, first_message_time TIMESTAMP, n_copies BIGINT")
+
 # The published message value, read back by downstream jobs.
 ENRICHED_MESSAGE = StructType([
     StructField("customer", StringType()),
@@ -301,6 +320,8 @@ def start_daily_summary(risk_stream: DataFrame, per_customer: str, summary: str,
 
     def write(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         merge_keyed(batch, per_customer, ["window_start", "customer"],
                     bucket_on=["window_start"])
         days = batch.select("window_start").distinct()
@@ -333,7 +354,7 @@ def run_risk_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "risk-score-feed")
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_risk_feed(r, paths.table("out"), paths.checkpoint))
-    return spark.read.parquet(paths.table("out"))
+    return read_appended(spark, paths.table("out"), risk.score_rows(r).schema)
 
 
 def run_customer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +362,7 @@ def run_customer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "customer-birth-years")
     (c,) = _streams(spark, data_dir, [CHANGE_FEED])
     await_all(start_birth_year_feed(c, paths.table("out"), paths.checkpoint))
-    return spark.read.parquet(paths.table("out"))
+    return read_appended(spark, paths.table("out"), profiles.birth_years(c).schema)
 
 
 def run_enriched_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +370,7 @@ def run_enriched_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "enriched-risk-publish")
     r, c = _streams(spark, data_dir, [RISK_TOPIC, CHANGE_FEED])
     await_all(start_publish(r, c, paths.checkpoint, output=paths.table("topic")))
-    return spark.read.parquet(paths.table("topic"))
+    return read_appended(spark, paths.table("topic"), enriched_messages(r, c).schema)
 
 
 def run_risk_by_birth_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +381,7 @@ def run_risk_by_birth_year_stream(spark: SparkSession, data_dir: str) -> DataFra
     published = spark.readStream.schema("key STRING, value STRING").parquet(paths.table("topic"))
     await_all(start_birth_year_summary(published, paths.table("summary"),
                                        paths.checkpoint_for("summary")))
-    return read_keyed(spark, paths.table("summary"))
+    return read_keyed(spark, paths.table("summary"), BIRTH_YEAR_SUMMARY)
 
 
 def run_enriched_risk_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +391,7 @@ def run_enriched_risk_latest_profile(spark: SparkSession, data_dir: str) -> Data
     await_all(start_latest_profiles(c, paths.table("latest"), paths.checkpoint_for("profiles")))
     await_all(start_enrich_with_latest(r, paths.table("latest"), paths.table("out"),
                                        paths.checkpoint_for("scores")))
-    return spark.read.parquet(paths.table("out")).drop("batch_id")
+    return read_appended(spark, paths.table("out"), ENRICHED_ROW).drop("batch_id")
 
 
 def run_enriched_risk_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +399,7 @@ def run_enriched_risk_time_bounded(spark: SparkSession, data_dir: str) -> DataFr
     paths = new_job_paths(spark, "enriched-risk-time-bounded")
     r, c = _streams(spark, data_dir, [RISK_TOPIC, CHANGE_FEED])
     await_all(start_time_bounded(r, c, paths.table("out"), paths.checkpoint))
-    return spark.read.parquet(paths.table("out"))
+    return read_appended(spark, paths.table("out"), TIME_BOUNDED_ROW)
 
 
 def run_change_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +407,7 @@ def run_change_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "change-feed-landing")
     (c,) = _streams(spark, data_dir, [CHANGE_FEED])
     await_all(start_change_landing(c, paths.table("landed"), paths.checkpoint))
-    return read_keyed(spark, paths.table("landed"))
+    return read_keyed(spark, paths.table("landed"), changes.landed(c).schema)
 
 
 def run_risk_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +416,7 @@ def run_risk_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_risk_landing(r, paths.table("landed"), paths.table("rejects"),
                                  paths.checkpoint))
-    return read_keyed(spark, paths.table("landed"))
+    return read_keyed(spark, paths.table("landed"), risk.landed(r).schema)
 
 
 def run_step_tap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +425,7 @@ def run_step_tap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     taps = read_topic_stream(spark, table_path(data_dir, STEP_TAPS), schema=schemas.STEP_TAP)
     await_all(start_tap_landing(taps, paths.table("taps"), paths.table("quarantine"),
                                 paths.checkpoint))
-    return read_keyed(spark, paths.table("taps"))
+    return read_keyed(spark, paths.table("taps"), schemas.STEP_TAP)
 
 
 def run_bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +433,7 @@ def run_bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "bad-message-quarantine")
     r, c = _streams(spark, data_dir, [RISK_TOPIC, CHANGE_FEED])
     await_all(start_quarantine(c, r, paths.table("quarantine"), paths.checkpoint))
-    return read_keyed(spark, paths.table("quarantine"))
+    return read_keyed(spark, paths.table("quarantine"), QUARANTINE_ROW)
 
 
 def run_customer_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +441,7 @@ def run_customer_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "customer-latest-risk")
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_latest_risk(r, paths.table("latest"), paths.checkpoint))
-    return read_keyed(spark, paths.table("latest"))
+    return read_keyed(spark, paths.table("latest"), LATEST_RISK_ROW)
 
 
 def run_customer_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +449,7 @@ def run_customer_profile_current(spark: SparkSession, data_dir: str) -> DataFram
     paths = new_job_paths(spark, "customer-profile-current")
     (c,) = _streams(spark, data_dir, [CHANGE_FEED])
     await_all(start_profile_current(c, paths.table("profiles"), paths.checkpoint))
-    return read_keyed(spark, paths.table("profiles"))
+    return read_keyed(spark, paths.table("profiles"), PROFILE_ROW)
 
 
 def run_customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +458,7 @@ def run_customer_profile_history(spark: SparkSession, data_dir: str) -> DataFram
     (c,) = _streams(spark, data_dir, [CHANGE_FEED])
     await_all(start_profile_history(c, paths.table("members"), paths.table("history"),
                                     paths.checkpoint))
-    return read_keyed(spark, paths.table("history"))
+    return read_keyed(spark, paths.table("history"), HISTORY_ROW)
 
 
 def run_daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +467,7 @@ def run_daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_daily_summary(r, paths.table("per_customer"), paths.table("summary"),
                                   paths.checkpoint))
-    return read_keyed(spark, paths.table("summary")).select(
+    return read_keyed(spark, paths.table("summary"), DAILY_SUMMARY_ROW).select(
         "window_start", "window_end", "n_scores", "n_customers", "avg_score")
 
 
@@ -455,7 +476,7 @@ def run_risk_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "risk-event-dedup")
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_event_dedup(r, paths.table("events"), paths.checkpoint))
-    return read_keyed(spark, paths.table("events"))
+    return read_keyed(spark, paths.table("events"), EVENT_DEDUP_ROW)
 
 
 # Test completion on the tap stream -------------------------------------------

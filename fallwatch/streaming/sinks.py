@@ -116,11 +116,24 @@ def replace_keys(rows: DataFrame, path: str, keys: Sequence[str],
         new.unpersist()
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``merge_keyed``, without its bucket column."""
+def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A table written by ``merge_keyed``, without its bucket column.
+
+    With ``schema``, a table that was never written (no input yet) reads as
+    an empty table of that schema.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by a file sink or ``overwrite_batch``, empty if never written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch as partition ``batch_id`` of a table, replacing it.
 

@@ -119,3 +119,15 @@ def test_profile_history_with_out_of_order_writes(spark):
     want = sorted((r.phone, r.valid_from, r.valid_to, r.is_current) for r in changes.profile_history(
         changes.customer_members(spark.read.parquet(src))).collect())
     assert got == want and len(got) == 4
+
+
+def test_replays_over_empty_tables_return_empty_typed_results(spark):
+    from fallwatch.session import table_path
+    root = tempfile.mkdtemp(prefix="empty-")
+    for name, schema in [("risk_topic", schemas.TOPIC_MESSAGE), ("change_feed", schemas.TOPIC_MESSAGE),
+                         ("step_taps", schemas.STEP_TAP), ("profile_export", schemas.PROFILE_EXPORT)]:
+        spark.createDataFrame([], schema).write.parquet(table_path(root, name))
+    for name in sorted(n for n in dir(jobs) if n.startswith("run_")):
+        df = getattr(jobs, name)(spark, root)
+        assert df.count() == 0, name
+        assert df.columns, name
