@@ -34,14 +34,19 @@ from fallwatch.sources.tables import CHANGE_FEED, RISK_TOPIC, STEP_TAPS
 from fallwatch.sources.topics import kafka_options, read_topic_stream
 from fallwatch.streaming.runner import AVAILABLE_NOW, await_all, new_job_paths
 from fallwatch.streaming.sinks import (BUCKET, append_to_table, key_bucket, merge_keyed,
-                                       overwrite_batch, path_exists, read_appended, read_keyed,
-                                       replace_keys)
+                                       overwrite_batch, path_exists, range_bucket,
+                                       read_appended, read_keyed, replace_keys)
 
 # Lateness allowance of event-time state.  Late uploads of scores and taps
 # arrive up to a few days after the event and device clocks can run a day
 # ahead, so a week keeps every real message while still bounding state.
 LATENESS = "7 days"
 
+# Width of the offset and step-id ranges that bucket the landing tables: a
+# micro-batch of new messages rewrites only the newest ranges.
+OFFSET_RANGE = 1_000_000
+STEP_RANGE = 5_000_000
+
 # Schemas of the result tables, so a replay over empty input still returns a
 # typed, empty result.
 ENRICHED_ROW = "customer STRING, score FLOAT, email STRING, birthYear STRING"
@@ -195,9 +200,15 @@ def start_time_bounded(risk_stream: DataFrame, change_stream: DataFrame, output:
 
 def start_change_landing(change_stream: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Land change messages once per (partition, offset), idempotently."""
+    """Land change messages once per (partition, offset), idempotently.
+
+    Bucketed by offset range within each topic partition, so a batch of new
+    messages rewrites only the newest ranges, never the whole table.
+    """
     return _foreach(change_stream,
-                    lambda b, _: merge_keyed(changes.landed(b), table, ["partition", "offset"]),
+                    lambda b, _: merge_keyed(changes.landed(b), table, ["partition", "offset"],
+                                             bucket_expr=range_bucket("offset", OFFSET_RANGE,
+                                                                      "partition")),
                     checkpoint, trigger)
 
 
@@ -207,8 +218,10 @@ def start_risk_landing(risk_stream: DataFrame, table: str, rejects: str, checkpo
     def write(batch: DataFrame, _: int) -> None:
         rows = risk.landed(batch).persist()
         try:
-            merge_keyed(rows, table, ["partition", "offset"])
-            merge_keyed(rows.where(~F.col("is_valid")), rejects, ["partition", "offset"])
+            by_range = range_bucket("offset", OFFSET_RANGE, "partition")
+            merge_keyed(rows, table, ["partition", "offset"], bucket_expr=by_range)
+            merge_keyed(rows.where(~F.col("is_valid")), rejects, ["partition", "offset"],
+                        bucket_expr=by_range)
         finally:
             rows.unpersist()
     return _foreach(risk_stream, write, checkpoint, trigger)
@@ -219,12 +232,14 @@ def start_tap_landing(tap_stream: DataFrame, table: str, quarantine: str, checkp
     """Merge taps into a table keyed by step_id; unattributable taps are quarantined.
 
     The copy received first wins, so re-reading the same uploads changes
-    nothing.
+    nothing.  The table is bucketed by step-id range: the app hands out step
+    ids as taps happen, so a batch of uploads rewrites only recent ranges.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, quarantined = assessments.landed_taps(batch)
         merge_keyed(accepted, table, ["step_id"],
-                    order=["received_at", "tapped_at", "customer", "test_token"], keep="least")
+                    order=["received_at", "tapped_at", "customer", "test_token"], keep="least",
+                    bucket_expr=range_bucket("step_id", STEP_RANGE))
         overwrite_batch(quarantined, quarantine, batch_id)
     return _foreach(tap_stream, write, checkpoint, trigger)
 
@@ -242,7 +257,9 @@ def start_quarantine(change_stream: DataFrame, risk_stream: DataFrame, table: st
 
     def write(batch: DataFrame, _: int) -> None:
         merge_keyed(batch.dropDuplicates(["topic", "partition", "offset"]), table,
-                    ["topic", "partition", "offset"])
+                    ["topic", "partition", "offset"],
+                    bucket_expr=F.pmod(F.xxhash64("topic"), F.lit(16)) * F.lit(10**12)
+                    + range_bucket("offset", OFFSET_RANGE, "partition"))
     return _foreach(bad, write, checkpoint, trigger)
 
 

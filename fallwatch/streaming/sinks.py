@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.sources.files import path_exists, remove_own_folder
@@ -28,10 +28,23 @@ def key_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def range_bucket(column: str, width: int, *prefix: str) -> Column:
+    """A bucket from a growing key: ``column div width``, within ``prefix`` columns.
+
+    Keys that grow with arrival (topic offsets, app-assigned step ids) put a
+    micro-batch into a handful of recent buckets.
+    """
+    code = F.floor(F.col(column) / F.lit(width))
+    for p in reversed(prefix):
+        code = F.col(p).cast("long") * F.lit(1_000_000_000) + code
+    return code.cast("long")
+
+
 def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
                 order: Sequence[str] | None = None, keep: str = "greatest",
                 buckets: int = DEFAULT_BUCKETS,
-                bucket_on: Sequence[str] | None = None) -> None:
+                bucket_on: Sequence[str] | None = None,
+                bucket_expr: Column | None = None) -> None:
     """Upsert ``batch`` into the parquet table at ``path``, one row per key.
 
     With ``order`` the row with the greatest (``keep="greatest"``) or least
@@ -40,13 +53,16 @@ def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
     are read and rewritten.  The list of touched buckets is the only thing
     brought to the driver, and it has at most ``buckets`` entries.
     ``bucket_on`` (default: the key) chooses the columns that place a row in
-    a bucket; they must be a function of the key.
+    a bucket; they must be a function of the key.  ``bucket_expr`` replaces
+    the hash by an expression of the key, such as an offset range, so that
+    batches of new keys touch only the few newest buckets instead of all.
     """
     spark = batch.sparkSession
     keys = list(keys)
     cols = [c for c in batch.columns]
-    new = (batch.withColumn(BUCKET, key_bucket(list(bucket_on or keys), buckets))
-           .withColumn(_SOURCE, F.lit(1)))
+    bucket = bucket_expr if bucket_expr is not None else key_bucket(list(bucket_on or keys),
+                                                                    buckets)
+    new = batch.withColumn(BUCKET, bucket.cast("long")).withColumn(_SOURCE, F.lit(1))
     new = new.persist()
     try:
         touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
