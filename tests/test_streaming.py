@@ -131,3 +131,20 @@ def test_replays_over_empty_tables_return_empty_typed_results(spark):
         df = getattr(jobs, name)(spark, root)
         assert df.count() == 0, name
         assert df.columns, name
+
+
+def test_range_buckets_leave_older_buckets_untouched(spark):
+    import os
+    from fallwatch.streaming.sinks import range_bucket
+    path = tempfile.mkdtemp(prefix="ranges-") + "/t"
+    def rows(offsets):
+        return spark.createDataFrame([(0, o, f"v{o}") for o in offsets],
+                                     "partition int, offset long, v string")
+    bucket = range_bucket("offset", 1000, "partition")
+    merge_keyed(rows(range(0, 10)), path, ["partition", "offset"], bucket_expr=bucket)
+    old = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+           if d.startswith("_bucket=")}
+    merge_keyed(rows(range(5000, 5010)), path, ["partition", "offset"], bucket_expr=bucket)
+    for d, files in old.items():
+        assert sorted(os.listdir(os.path.join(path, d))) == files
+    assert read_keyed(spark, path).count() == 20
