@@ -62,8 +62,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     e = _normalise(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same = (nxt.count() == e.count()
-                and nxt.join(e, ["a", "b"], "left_anti").isEmpty())
+        # converged when no edge was added or removed: one job per round
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(e.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        same = changed.isEmpty()
         e = nxt
         if same:
             break
