@@ -67,9 +67,14 @@ def _missing(size: int, percent: int) -> int:
     return (100 - percent) * size // 100
 
 
+def _spare(size: int, percent: int) -> int:
+    """N-grams that a set offers beyond those which a partner may lack."""
+    return _missing(size, percent) // 2
+
+
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each document's set size, a 128-bit key of the set, its first n-grams in hash
-    order, and how many of these a partner shares at least."""
+    order (48 bits of each), and how many of these a partner shares at least."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -77,7 +82,8 @@ def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(s)
                 smallest_partner = -(-percent * n // 100)
                 out.append((n, *(int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, mix(s + np.uint64(1)))),
-                            s[:2 * _missing(n, percent) + 1].view(np.int64), _missing(smallest_partner, percent) + 1))
+                            (s[:_missing(n, percent) + _spare(n, percent) + 1] >> np.uint64(16)).view(np.int64),
+                            _spare(smallest_partner, percent) + 1))
             frame = pd.DataFrame(out, columns=["n_shingles", "key_1", "key_2", "first", "shared"])
             frame.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield frame
@@ -141,12 +147,15 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataF
     return edges[edges.src != edges.dst]
 
 
+def _broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, to be sent to all tasks if it has at most ``MAX_BROADCAST_IDS`` rows."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``src, dst`` that connect the linked classes of every candidate group."""
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    members = tables.stored(members.join(sizes, "component"), "candidate-groups")
-    if members.count() <= MAX_BROADCAST_IDS:
-        members = F.broadcast(members)
+    members = _broadcast_if_small(tables.stored(members.join(sizes, "component"), "candidate-groups"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,10 +195,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     described = tables.stored(_described(docs, words, percent), "ngram-sets")
     key = ["n_shingles", "key_1", "key_2"]
     filled = described.where("n_shingles > 0 and doc_id is not null")
-    reps = filled.groupBy(*key).agg(F.min("doc_id").alias("rep"))
-    classes = (filled.join(reps, key).where("doc_id = rep")
-               .select("rep", "n_shingles", "shared", "first").dropDuplicates(["rep"]))
-    classes = tables.stored(classes, "ngram-classes")
+    reps = tables.stored(filled.groupBy(*key).agg(F.min("doc_id").alias("rep")), "ngram-classes")
+    copies = filled.select("doc_id", *key).join(reps, key).where("doc_id > rep").select("doc_id")
+    classes = (filled.join(_broadcast_if_small(tables.stored(copies, "ngram-copies")), "doc_id", "left_anti")
+               .withColumnRenamed("doc_id", "rep"))
     groups = _candidate_groups(classes)
     members = classes.select("rep", "n_shingles").join(groups.withColumnRenamed("node", "rep"), "rep")
     found = connected_components(_links(members, docs, words, percent)).withColumnRenamed("node", "rep")
