@@ -32,6 +32,7 @@ SIZE = 12
 HIDDEN = 12
 SAMPLE_PER_CLASS = 2500
 EPOCHS = 8
+MIN_STEPS = 320  # few texts are read more often
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -154,13 +155,14 @@ class Network:
         out["table"][PAD] = 0
         return out
 
-    def train(self, rows: np.ndarray, label: np.ndarray, epochs: int = EPOCHS, rate: float = 0.004, batch: int = 128) -> None:
+    def train(self, rows: np.ndarray, label: np.ndarray, min_steps: int = MIN_STEPS, rate: float = 0.004, batch: int = 128) -> None:
         """Adam over shuffled batches."""
         rnd, step = np.random.default_rng(1), 0
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         square = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for _ in range(epochs):
-            for part in np.array_split(rnd.permutation(len(rows)), max(1, len(rows) // batch)):
+        batches = max(1, len(rows) // batch)
+        for _ in range(max(EPOCHS, min_steps // batches)):
+            for part in np.array_split(rnd.permutation(len(rows)), batches):
                 step += 1
                 for k, g in self.gradients(rows[part], label[part]).items():
                     mean[k] += 0.1 * (g - mean[k])
