@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, token_ids`` of each document in the mix."""
-    return bpe.encode_texts(docs, bpe.tokenizer_path()).select("doc_id", "source", "token_ids")
+    return bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.tokenizer_path())
 
 
 STAGES = [

@@ -25,15 +25,18 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from fallwatch.llm import tables
 from fallwatch.llm.vocabulary import Encoded, PieceEncoder, gather
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONG_WORD = 256  # symbols; longer words are merged one by one with a heap
+ROWS_AT_ONCE = 500
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -187,15 +190,25 @@ def load(path: str) -> BytePairEncoding:
 
 
 def encode_texts(df: DataFrame, path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Adds the token ids of a text column as ``array<int>`` (null text: no tokens).
+    """Replaces a text column by its token ids, ``array<int>`` (null text: no tokens).
 
-    ``out`` replaces a column of that name.
+    ``out`` becomes the last column, in place of another one of that name.  Results
+    leave a task in small batches, so its memory does not grow with the table.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.astype(np.int32) for x in load(path).encode(texts.tolist())])
+    kept = [c for c in df.columns if c not in (text, out)]
 
-    return df.withColumn(out, ids(F.col(text)))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = load(path).encode
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = encode(part.column(len(kept)).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*kept, out])
+
+    rows = df.select(*kept, text)
+    return rows.mapInArrow(encoded, StructType([*rows.schema.fields[:-1], StructField(out, ArrayType(IntegerType()))]))
 
 
 def decode_ids(df: DataFrame, path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -24,7 +24,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: Sequence[str | None], max_chars: int = 1 << 20, max_texts: int = 1 << 16) -> Iterator[list[str]]:
+def chunks(texts: Sequence[str | None], max_chars: int = 1 << 19, max_texts: int = 1 << 16) -> Iterator[list[str]]:
     """Consecutive slices of ``texts`` of about ``max_chars`` characters.  Nulls become
     empty; one longer text stands alone."""
     held: list[str] = []
