@@ -34,13 +34,28 @@ def _narrow(schema: StructType, fields: tuple[str, ...] | None) -> StructType:
     return StructType([f for f in schema.fields if f.name in fields])
 
 
+def whole_json(text: Column | str) -> Column:
+    """The text if it is one JSON value from its first to its last character, else null.
+
+    Spark's JSON functions stop after the first value, so ``{...} junk`` would
+    pass.  As the first of two array elements, such a text breaks the array.
+    """
+    text = _col(text)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+
+
+def _parse(text: Column | str, schema: StructType) -> Column:
+    """Strict parse: quoted ``NaN`` and ``Infinity`` are text, not numbers."""
+    return F.from_json(whole_json(text), schema, {"allowNonNumericNumbers": "false"})
+
+
 def parse_envelope(text: Column | str, fields: tuple[str, ...] | None = None) -> Column:
     """The change envelope struct; null or non-JSON text gives null fields.
 
     ``fields`` limits the parse to those envelope fields, for callers that
     need only some of them.
     """
-    return F.from_json(_col(text), _narrow(schemas.CHANGE_ENVELOPE, fields))
+    return _parse(text, _narrow(schemas.CHANGE_ENVELOPE, fields))
 
 
 def first_entry_element(envelope: Column) -> Column:
@@ -61,12 +76,12 @@ def decode_base64_text(c: Column | str) -> Column:
 
 def parse_profile(text: Column | str) -> Column:
     """A customer profile struct from a decoded set member."""
-    return F.from_json(_col(text), schemas.CUSTOMER_PROFILE)
+    return _parse(text, schemas.CUSTOMER_PROFILE)
 
 
 def parse_risk(text: Column | str, fields: tuple[str, ...] | None = None) -> Column:
     """A risk event struct (customer, score as float, riskDate as text)."""
-    return F.from_json(_col(text), _narrow(schemas.RISK_EVENT, fields))
+    return _parse(text, _narrow(schemas.RISK_EVENT, fields))
 
 
 def birth_year(birthday: Column | str) -> Column:

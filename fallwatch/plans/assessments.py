@@ -159,12 +159,12 @@ def interval_stats(taps: DataFrame,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Gaps between consecutive taps of each token, summarised per token.
 
-    The previous tap comes from the bucketed ``previous_within`` and the
+    A step id uploaded more than once counts as one tap.  The previous tap comes from the bucketed ``previous_within`` and the
     statistics are partial aggregates, so a token with a huge number of taps
     is still split over many tasks.
     """
-    steps = distinct_token_steps(taps)
-    with_prev = previous_within(steps, ["test_token"], ["tapped_at", "step_id"], ["tapped_at"],
+    taps = one_copy_per_step(taps.where(F.col("test_token").isNotNull()))
+    with_prev = previous_within(taps, ["test_token"], ["tapped_at", "step_id"], ["tapped_at"],
                                 prefix="prev_", bucket_seconds=bucket_seconds)
     gaps = with_prev.withColumn("gap", seconds_between("tapped_at", "prev_tapped_at"))
     stats = (gaps.groupBy("test_token")
@@ -414,15 +414,11 @@ WHERE k >= 4 AND NOT EXISTS (
   SELECT 1 FROM s WHERE s.customer = c.customer
     AND abs(epoch_us(s.risk_time) - epoch_us(c.finished)) <= 60000000)"""
 
-STEP_INTERVAL_STATS_SQL = """
-WITH t AS (
-  SELECT test_token, step_id, min(tapped_at) AS tapped_at, min(customer) AS customer
-  FROM step_taps WHERE test_token IS NOT NULL GROUP BY test_token, step_id
-),
+STEP_INTERVAL_STATS_SQL = f"""WITH {one_copy("test_token IS NOT NULL")},
 g AS (
   SELECT *, (epoch_us(tapped_at) - epoch_us(lag(tapped_at) OVER (PARTITION BY test_token
              ORDER BY tapped_at, step_id))) / 1e6 AS gap
-  FROM t
+  FROM one_copy
 )
 SELECT test_token, min(customer) AS customer, count(gap) AS n_intervals, avg(gap) AS mean_s,
        stddev_samp(gap) AS stddev_s, min(gap) AS min_s, max(gap) AS max_s

@@ -27,8 +27,8 @@ PROFILE_REASONS = ["null_value", "bad_envelope", "no_entries", "bad_base64",
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object (not an array, not truncated)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one valid JSON object (no array, nothing cut off or added)."""
+    return F.json_object_keys(codec.whole_json(text)).isNotNull()
 
 
 def route_entries(messages: DataFrame, set_name: str | None = None) -> DataFrame:

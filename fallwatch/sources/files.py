@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path is a folder on its (possibly remote) file system."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (a staging area)."""
     p, fs = _fs_path(spark, path)
@@ -24,6 +30,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly below ``path``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a marker."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a path on its file system (atomic for folders on HDFS)."""
     src, fs = _fs_path(spark, source)

@@ -13,11 +13,10 @@ same downstream code runs on
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fallwatch import schemas
+from fallwatch.sources.files import is_folder
 
 TOPIC_COLUMNS = [f.name for f in schemas.TOPIC_MESSAGE.fields]
 
@@ -27,9 +26,12 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(path).select(*TOPIC_COLUMNS)
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
-    """File streams watch a folder; a single file is watched through its folder."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """File streams watch a folder; a single file is watched through its folder.
+
+    The path's own file system tells which of both it is.
+    """
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return folder, name
     return path, None
@@ -43,7 +45,7 @@ def read_topic_stream(spark: SparkSession, path: str,
     New parquet files appearing in the folder are read in later micro-batches;
     ``max_files_per_trigger`` limits how much one batch takes.
     """
-    folder, name = _stream_location(path)
+    folder, name = _stream_location(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)

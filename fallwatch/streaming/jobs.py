@@ -161,14 +161,21 @@ def start_enrich_with_latest(risk_stream: DataFrame, latest_table: str, output:
     """Join each batch of scores to the current latest-profile table.
 
     A stream-to-table join: the table is read afresh for every batch, so
-    profile updates are seen by later scores without any join state.
+    profile updates are seen by later scores without any join state.  Scores
+    without a profile wait beside the checkpoint and are tried again with
+    every batch, so each is returned once its customer has a profile.
     """
+    waiting = f"{checkpoint.rstrip('/')}-waiting"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not path_exists(spark, latest_table):
-            return
-        joined = enrichment.enrich_latest(risk.score_rows(batch), read_keyed(spark, latest_table))
-        overwrite_batch(joined, output, batch_id)
+        rows = risk.score_rows(batch)
+        if batch_id and path_exists(spark, f"{waiting}/{batch_id - 1}"):
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{waiting}/{batch_id - 1}"))
+        latest = read_keyed(spark, latest_table, "email STRING, birthYear STRING")
+        overwrite_batch(enrichment.enrich_latest(rows, latest), output, batch_id)
+        (rows.join(latest, rows["customer"] == latest["email"], "left_anti")
+         .write.mode("overwrite").parquet(f"{waiting}/{batch_id}"))
     return _foreach(risk_stream, write, checkpoint, trigger)
 
 
@@ -272,16 +279,27 @@ def _valid_positions(risk_stream: DataFrame, event_time: str, lateness: str) ->
             .dropDuplicatesWithinWatermark(["partition", "offset"]))
 
 
-def start_latest_risk(risk_stream: DataFrame, table: str, checkpoint: str,
-                      lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+def start_latest_risk(risk_stream: DataFrame, positions: str, table: str, checkpoint: str,
+                      buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each customer's latest score; an older score never wins.
 
-    The running aggregate per customer lives in the state store, and each
-    batch's changed customers replace their rows in the table.
+    Valid messages are kept in ``positions``, one per topic position and bucketed
+    by customer, and each batch recomputes the customers it touches from there.
+    So a message counts however late it arrives, and a replayed one counts once.
     """
-    latest = scores.latest_per_customer(_valid_positions(risk_stream, "message_time", lateness))
-    return _foreach(latest, lambda b, _: merge_keyed(b, table, ["customer"]),
-                    checkpoint, trigger, mode="update")
+    def write(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        valid = (risk.decoded_positions(batch).where("is_valid")
+                 .select("customer", "risk_time", "score", "message_time", "partition", "offset")
+                 .dropDuplicates(["partition", "offset"]))
+        merge_keyed(valid, positions, ["partition", "offset", "customer"], buckets=buckets,
+                    bucket_on=["customer"])
+        touched = [r[0] for r in valid.select(key_bucket(["customer"], buckets)).distinct().collect()]
+        if touched:
+            stored = (spark.read.parquet(positions).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+                      .join(valid.select("customer").distinct(), "customer", "left_semi"))
+            merge_keyed(scores.latest_per_customer(stored), table, ["customer"], buckets=buckets)
+    return _foreach(risk_stream, write, checkpoint, trigger)
 
 
 def start_profile_current(change_stream: DataFrame, table: str, checkpoint: str,
@@ -457,7 +475,7 @@ def run_customer_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the latest score per customer from the risk stream."""
     paths = new_job_paths(spark, "customer-latest-risk")
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
-    await_all(start_latest_risk(r, paths.table("latest"), paths.checkpoint))
+    await_all(start_latest_risk(r, paths.table("positions"), paths.table("latest"), paths.checkpoint))
     return read_keyed(spark, paths.table("latest"), LATEST_RISK_ROW)
 
 

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.sources.files import path_exists, remove_own_folder
+from fallwatch.sources.files import (create_empty_file, path_exists, remove_own_folder,
+                                     subfolders)
 
 DEFAULT_BUCKETS = 64
 BUCKET = "_bucket"
@@ -51,13 +52,15 @@ def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
     (``keep="least"``) order wins, whether it was already in the table or is
     new; without it a new row replaces the stored one.  Only touched buckets
     are read and rewritten.  The list of touched buckets is the only thing
-    brought to the driver, and it has at most ``buckets`` entries.
+    brought to the driver: at most ``buckets`` entries, or with ``bucket_expr``
+    one for each range that the batch touches.
     ``bucket_on`` (default: the key) chooses the columns that place a row in
     a bucket; they must be a function of the key.  ``bucket_expr`` replaces
     the hash by an expression of the key, such as an offset range, so that
     batches of new keys touch only the few newest buckets instead of all.
     """
     spark = batch.sparkSession
+    finish_swaps(spark, path)
     keys = list(keys)
     cols = [c for c in batch.columns]
     bucket = bucket_expr if bucket_expr is not None else key_bucket(list(bucket_on or keys),
@@ -91,18 +94,36 @@ def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
 def _swap_buckets(rows: DataFrame, path: str) -> None:
     """Overwrite the buckets present in ``rows`` with them, through a staging copy.
 
-    The rows are written to a staging folder first (the table cannot be read
-    and overwritten by one job).  The staging copy is removed only after the
-    swap succeeded; if the swap fails part-way it stays next to the table, so
-    the touched buckets can be restored from it.
+    The rows are written to a staging folder first.  Its success file, written
+    last, decides: from then on the new buckets count, and a swap that breaks
+    off part-way is finished by ``finish_swaps`` before the table is merged again.
     """
     spark = rows.sparkSession
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staging)
+    staging = f"{_staging(path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(staging)
+    _apply(spark, staging, path)
+    remove_own_folder(spark, staging)
+
+
+def _staging(path: str) -> str:
+    return f"{path.rstrip('/')}_staging"
+
+
+def _apply(spark: SparkSession, staging: str, path: str) -> None:
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
-    remove_own_folder(spark, staging)
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Repeat a swap that an earlier run had staged completely but not finished.
+
+    Its folder is marked as applied and left in place.
+    """
+    for staging in subfolders(spark, _staging(path)):
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_APPLIED"):
+            _apply(spark, staging, path)
+            create_empty_file(spark, f"{staging}/_APPLIED")
 
 
 def replace_keys(rows: DataFrame, path: str, keys: Sequence[str],
@@ -114,6 +135,7 @@ def replace_keys(rows: DataFrame, path: str, keys: Sequence[str],
     keys in the touched buckets are kept as they are.
     """
     spark = rows.sparkSession
+    finish_swaps(spark, path)
     keys = list(keys)
     cols = list(rows.columns)
     new = rows.withColumn(BUCKET, key_bucket(keys, buckets)).persist()

@@ -9,6 +9,7 @@ import json
 
 import pytest
 
+from fallwatch.functions import codec
 from fallwatch.plans import enrichment, profiles, risk
 from tests.helpers import b64, change_value, messages, profile
 
@@ -127,3 +128,15 @@ def test_empty_entry_array_under_both_ansi_modes(spark, ansi):
         assert rows(profiles.decoded_members(df)) == [(b64("Customer"), None)] * 2
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_only_whole_json_with_plain_numbers_is_parsed(spark):
+    texts = {'{"customer":"a","score":7.5}': ("a", 7.5), '{"customer":"a","score":"7.5"}': ("a", None),
+             '{"customer":"a","score":"NaN"}': ("a", None), '{"customer":"a","score":"Infinity"}': ("a", None),
+             '{"customer":"a","score":1} junk': None, '{"customer":"a","score":1}]': None,
+             '{"customer":"a"},{"customer":"b"}': None, ' {"customer":"a","score":1} ': ("a", 1.0)}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", codec.parse_risk("t").alias("r"), codec.parse_envelope("t").alias("e"), codec.parse_profile("t").alias("p")).collect()
+    for r in rows:
+        assert (r.r and (r.r.customer, r.r.score)) == texts[r.t]
+        assert (r.e is None) == (r.p is None) == (texts[r.t] is None)

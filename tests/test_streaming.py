@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fallwatch import schemas
@@ -17,6 +18,7 @@ from fallwatch.plans import enrichment, profiles, risk
 from fallwatch.sources.topics import read_topic_stream
 from fallwatch.streaming import jobs
 from fallwatch.streaming.runner import await_all
+from fallwatch.streaming import sinks
 from fallwatch.streaming.sinks import merge_keyed, read_keyed
 from tests.helpers import change_value, messages, profile
 
@@ -78,9 +80,9 @@ def test_latest_risk_upsert_never_goes_back_in_time(spark):
     newer = '{"customer":"a@x.test","score":4.0,"riskDate":"2026-01-06T10:00:00.000Z"}'
     older = '{"customer":"a@x.test","score":-4.0,"riskDate":"2026-01-04T10:00:00.000Z"}'
     messages(spark, [newer]).write.parquet(src)
-    await_all(jobs.start_latest_risk(_stream(spark, src), table, ckpt))
+    await_all(jobs.start_latest_risk(_stream(spark, src), f"{table}-positions", table, ckpt))
     messages(spark, [older], first_offset=1).write.mode("append").parquet(src)
-    await_all(jobs.start_latest_risk(_stream(spark, src), table, ckpt))
+    await_all(jobs.start_latest_risk(_stream(spark, src), f"{table}-positions", table, ckpt))
     row = read_keyed(spark, table).first()
     assert (row.customer, row.score, row.n_scores) == ("a@x.test", 4.0, 2)
 
@@ -148,3 +150,65 @@ def test_range_buckets_leave_older_buckets_untouched(spark):
     for d, files in old.items():
         assert sorted(os.listdir(os.path.join(path, d))) == files
     assert read_keyed(spark, path).count() == 20
+
+
+def test_folder_of_files_at_a_uri_is_read_whole(spark):
+    root = tempfile.mkdtemp(prefix="uri-")
+    rows = messages(spark, [_score(f"c{i}@x.test", i) for i in range(20)])
+    rows.repartition(4).write.parquet(f"{root}/risk_topic.parquet")
+    rows.coalesce(1).write.parquet(f"{root}/one")
+    for path in (f"file:{root}/risk_topic.parquet", f"{root}/risk_topic.parquet"):
+        out = tempfile.mkdtemp(prefix="uri-out-")
+        await_all(jobs.start_risk_feed(read_topic_stream(spark, path), f"{out}/t", f"{out}/c"))
+        assert spark.read.parquet(f"{out}/t").count() == 20
+    assert jobs.run_risk_score_feed(spark, f"file:{root}").count() == 20
+
+
+def test_scores_of_a_lagging_partition_count(spark):
+    root = tempfile.mkdtemp(prefix="lag-")
+    args = (f"{root}/positions", f"{root}/latest", f"{root}/ckpt")
+    messages(spark, [_score("new@x.test", 1.0)]).write.parquet(f"{root}/risk")
+    await_all(jobs.start_latest_risk(_stream(spark, f"{root}/risk"), *args))
+    messages(spark, [_score("old@x.test", 2.0), _score("new@x.test", 3.0)], partition=1,
+             start=dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)).write.mode("append").parquet(f"{root}/risk")
+    await_all(jobs.start_latest_risk(_stream(spark, f"{root}/risk"), *args))
+    got = {r.customer: (r.score, r.n_scores) for r in read_keyed(spark, f"{root}/latest").collect()}
+    assert got == {"new@x.test": (1.0, 2), "old@x.test": (2.0, 1)}
+
+
+def test_scores_wait_for_their_profile(spark):
+    root = tempfile.mkdtemp(prefix="wait-")
+
+    def enrich():
+        await_all(jobs.start_enrich_with_latest(_stream(spark, f"{root}/risk"), f"{root}/latest",
+                                                f"{root}/out", f"{root}/ckpt"))
+    messages(spark, [_score("a@x.test", 1.0), _score("b@x.test", 2.0)]).write.parquet(f"{root}/risk")
+    enrich()
+    known = spark.createDataFrame([("a@x.test", "1950")], "email string, birthYear string")
+    merge_keyed(known, f"{root}/latest", ["email"])
+    for offset in (2, 3):
+        messages(spark, [_score("a@x.test", 5.0)], first_offset=offset).write.mode("append").parquet(f"{root}/risk")
+        enrich()
+    got = sorted((r.customer, r.score) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("a@x.test", 1.0), ("a@x.test", 5.0), ("a@x.test", 5.0)]
+
+
+def test_a_broken_swap_is_finished_by_the_next_merge(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="swap-") + "/table"
+    table = spark.range(50).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    merge_keyed(table, path, ["k"], buckets=4)
+
+    def broken(spark, staging, path):
+        """Damages the table as a crash in the middle of a swap would."""
+        spark.read.parquet(path).limit(0).write.mode("overwrite").parquet(path + "-empty")
+        spark.read.parquet(path + "-empty").write.mode("overwrite").partitionBy(sinks.BUCKET).parquet(path)
+        raise OSError("lost")
+    new = table.where("k < 5").withColumn("v", F.lit("new"))
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "_apply", broken)
+        with pytest.raises(OSError):
+            merge_keyed(table.withColumn("v", F.lit("new")), path, ["k"], buckets=4)
+    for value in ("newer", "newest"):
+        merge_keyed(new.withColumn("v", F.lit(value)), path, ["k"], buckets=4)
+    got = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    assert got == {k: "newest" if k < 5 else "new" for k in range(50)}
