@@ -17,6 +17,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from fallwatch.session import scratch_path
 
 END_OF_DOCUMENT = 2
 _DIRECTORY_BITS = 512
+_MARK = "\x00"  # stands between pieces that are encoded together
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -98,10 +100,18 @@ def _encoder(path: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    mark, = tokenizer.encode(_MARK, add_special_tokens=False).ids
+
     def encode(pieces: list[str]) -> Encoded:
-        ids = [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int64, int(lengths.sum())), lengths
+        # one long text costs the library half as much as many short ones
+        joined = tokenizer.encode_batch_fast([f" {_MARK} ".join(pieces)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, dtype=np.int64)
+        marks = np.flatnonzero(ids == mark)
+        if len(marks) == len(pieces) - 1:
+            return ids[ids != mark], np.diff(marks, prepend=-1, append=len(ids)) - 1
+        # a piece holds the mark itself
+        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), dtype=np.int64), np.array(list(map(len, found)))
 
     return PieceEncoder(encode)
 

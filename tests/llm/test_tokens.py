@@ -31,6 +31,14 @@ def test_merges_equal_the_tokenizers_library(texts, library):
         assert own.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("extra", [[], ["a\x00b \x00"]])
+def test_pieces_encoded_together_equal_whole_texts(texts, library, extra):
+    token_files._encoder.cache_clear()
+    texts = texts + extra
+    found = token_files._encoder(bpe.tokenizer_path())(texts)
+    assert [x.tolist() for x in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_columns_of_ids(spark, texts, library):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "n int, text string, token_ids string")
     path = bpe.tokenizer_path()
