@@ -58,10 +58,9 @@ class PieceEncoder:
             if new.any():
                 text, at = "".join(held), sample[new]
                 encoded = self._encode([text[a:a + n] for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
-                rows = np.append(self._rows, len(self._rows) + np.arange(len(at)))
-                all_hashes = np.append(self._hashes, hashes[new])
-                order = np.argsort(all_hashes, kind="stable")
-                self._hashes, self._rows = all_hashes[order], rows[order]
+                place = np.searchsorted(self._hashes, hashes[new])
+                self._rows = np.insert(self._rows, place, len(self._rows) + np.arange(len(at)))
+                self._hashes = np.insert(self._hashes, place, hashes[new])
                 self._known = tuple(map(np.concatenate, zip(self._known, encoded)))
             ids, counts = gather(self._known, self._rows[self._place(hashes)][piece])
             after = np.append(0, np.cumsum(counts))
