@@ -90,6 +90,27 @@ def summary_by_birth_year(enriched: DataFrame) -> DataFrame:
         F.max("score").alias("max_score"))
 
 
+def pair_summary_by_birth_year(score_rows: DataFrame, birth_years: DataFrame) -> DataFrame:
+    """``summary_by_birth_year`` of all pairs, without building them.
+
+    Scores are summed up per customer and profiles counted per (email, birth
+    year) before they meet, so a customer with m scores and n profiles is a
+    few rows in the join instead of m * n.
+    """
+    s = score_rows.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("score").alias("scored"),
+        F.min("score").alias("low"), F.max("score").alias("high"),
+        F.sum(F.col("score").cast("double")).alias("total"))
+    y = birth_years.groupBy("email", "birthYear").agg(F.count(F.lit(1)).alias("copies"))
+    n_scored = F.sum(F.col("scored") * F.col("copies"))
+    return s.join(y, s["customer"] == y["email"]).groupBy("birthYear").agg(
+        F.sum(F.col("rows") * F.col("copies")).alias("n"),
+        n_scored.alias("n_scored"),
+        F.min("low").alias("min_score"),
+        F.try_divide(F.sum(F.col("total") * F.col("copies")), n_scored).alias("avg_score"),
+        F.max("high").alias("max_score"))
+
+
 def risk_positions(messages: DataFrame) -> DataFrame:
     """Score rows with their message's timestamp, partition and offset."""
     parsed = evaluate_once(messages, keep=["timestamp", "partition", "offset"],
@@ -212,7 +233,7 @@ def profiles_without_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-birth-year summary behind the live graph, in batch."""
-    return summary_by_birth_year(enrich(*_inputs(spark, data_dir)))
+    return pair_summary_by_birth_year(*_inputs(spark, data_dir))
 
 
 def enriched_risk_compacted(spark: SparkSession, data_dir: str) -> DataFrame:

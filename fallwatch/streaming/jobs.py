@@ -47,6 +47,11 @@ LATENESS = "7 days"
 OFFSET_RANGE = 1_000_000
 STEP_RANGE = 5_000_000
 
+# Parts that a customer's scores are dealt to in streaming joins; each keeps a
+# copy of the profiles in its state.
+CUSTOMER_SHARES = 8
+_SHARE = "_share"
+
 # Schemas of the result tables, so a replay over empty input still returns a
 # typed, empty result.
 ENRICHED_ROW = "customer STRING, score FLOAT, email STRING, birthYear STRING"
@@ -107,8 +112,21 @@ def enriched_messages(risk_stream: DataFrame, change_stream: DataFrame) -> DataF
     when the profile arrives.  State grows with both topics; run it on the
     RocksDB state store provider.
     """
-    return enrichment.to_messages(enrichment.enrich(risk.score_rows(risk_stream),
-                                                    profiles.birth_years(change_stream)))
+    s, y = _spread(enrichment.risk_positions(risk_stream), profiles.birth_years(change_stream))
+    return enrichment.to_messages(s.join(y, (s["customer"] == y["email"]) & (s[_SHARE] == y[_SHARE])))
+
+
+def _spread(score_rows: DataFrame, birth_years: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a streaming join with a share number to join on as well.
+
+    A customer's scores are dealt to ``CUSTOMER_SHARES`` shares by offset, and
+    each share gets a copy of the profiles.  Every pair still meets once, but
+    the state of a customer with very many scores lies in several partitions,
+    which Spark does not split by itself.
+    """
+    share = F.pmod(F.coalesce("r_offset", F.lit(0)), F.lit(CUSTOMER_SHARES)).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SHARES - 1)))
+    return score_rows.withColumn(_SHARE, share), birth_years.withColumn(_SHARE, shares)
 
 
 def start_publish(risk_stream: DataFrame, change_stream: DataFrame, checkpoint: str,
@@ -189,13 +207,12 @@ def start_time_bounded(risk_stream: DataFrame, change_stream: DataFrame, output:
     once no future score can be within ``before`` of it, and a score once no
     future profile can be within ``after``.
     """
-    r = (enrichment.risk_positions(risk_stream)
-         .select("customer", "score", F.col("r_ts").alias("risk_message_time"))
+    r, p = _spread(enrichment.risk_positions(risk_stream), enrichment.profile_positions(change_stream))
+    r = (r.select("customer", "score", _SHARE, F.col("r_ts").alias("risk_message_time"))
          .withWatermark("risk_message_time", lateness))
-    p = (enrichment.profile_positions(change_stream)
-         .select("email", "birthYear", F.col("p_ts").alias("profile_message_time"))
+    p = (p.select("email", "birthYear", _SHARE, F.col("p_ts").alias("profile_message_time"))
          .withWatermark("profile_message_time", lateness))
-    cond = ((r["customer"] == p["email"])
+    cond = ((r["customer"] == p["email"]) & (r[_SHARE] == p[_SHARE])
             & (p["profile_message_time"] >= r["risk_message_time"] - F.expr(f"INTERVAL {before}"))
             & (p["profile_message_time"] <= r["risk_message_time"] + F.expr(f"INTERVAL {after}")))
     joined = r.join(p, cond, "inner").select(*enrichment.ENRICHED_COLUMNS,
@@ -238,16 +255,20 @@ def start_tap_landing(tap_stream: DataFrame, table: str, quarantine: str, checkp
                       trigger: dict | None = None) -> StreamingQuery:
     """Merge taps into a table keyed by step_id; unattributable taps are quarantined.
 
+    The quarantine holds each such tap once, with the number of copies in one batch.
+
     The copy received first wins, so re-reading the same uploads changes
     nothing.  The table is bucketed by step-id range: the app hands out step
     ids as taps happen, so a batch of uploads rewrites only recent ranges.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         accepted, quarantined = assessments.landed_taps(batch)
+        columns = quarantined.columns
         merge_keyed(accepted, table, ["step_id"],
                     order=["received_at", "tapped_at", "customer", "test_token"], keep="least",
                     bucket_expr=range_bucket("step_id", STEP_RANGE))
-        overwrite_batch(quarantined, quarantine, batch_id)
+        merge_keyed(quarantined.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies")),
+                    quarantine, columns, order=["n_copies"])
     return _foreach(tap_stream, write, checkpoint, trigger)
 
 

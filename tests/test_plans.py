@@ -48,3 +48,12 @@ def limited(df) -> bool:
     """A window used only for a top-k, limited inside each task before the shuffle."""
     p = plan(df)
     return "WindowGroupLimit" in p and p.count("Partial") > 0
+
+
+def test_birth_year_summary_counts_every_pair(spark):
+    scores = spark.createDataFrame(
+        [("a", 1.0), ("a", 4.0), ("a", None), ("b", None), ("c", 9.0), (None, 5.0)], "customer string, score float")
+    years = spark.createDataFrame(
+        [("a", "1950"), ("a", "1950"), ("a", ""), ("b", "1951"), ("d", "1952")], "email string, birthYear string")
+    got = {tuple(r) for r in enrichment.pair_summary_by_birth_year(scores, years).collect()}
+    assert got == {("1950", 6, 4, 1.0, 2.5, 4.0), ("", 3, 2, 1.0, 2.5, 4.0), ("1951", 1, 0, None, None, None)}

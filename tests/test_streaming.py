@@ -212,3 +212,26 @@ def test_a_broken_swap_is_finished_by_the_next_merge(spark, monkeypatch):
         merge_keyed(new.withColumn("v", F.lit(value)), path, ["k"], buckets=4)
     got = {r.k: r.v for r in read_keyed(spark, path).collect()}
     assert got == {k: "newest" if k < 5 else "new" for k in range(50)}
+
+
+def test_state_of_a_hot_customer_is_spread(spark):
+    root = tempfile.mkdtemp(prefix="hot-")
+    messages(spark, [_score("hot@x.test", i) for i in range(40)]).write.parquet(f"{root}/risk")
+    messages(spark, [change_value([profile(email="hot@x.test")])] * 2).write.parquet(f"{root}/changes")
+    await_all(jobs.start_publish(_stream(spark, f"{root}/risk"), _stream(spark, f"{root}/changes"),
+                                 f"{root}/ckpt", output=f"{root}/out"))
+    assert spark.read.parquet(f"{root}/out").count() == 80
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{root}/ckpt")
+    assert state.count() == 40
+    assert state.select("partition_id").distinct().count() > 2
+
+
+def test_quarantined_taps_survive_a_new_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="tap-quarantine-")
+    t = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    for run, steps in enumerate([(1, 1, 2), (3,), (1, 2, 3)]):
+        spark.createDataFrame([(s, None, "token", t, t) for s in steps], schemas.STEP_TAP).write.parquet(f"{root}/{run}")
+        taps = spark.readStream.schema(schemas.STEP_TAP).parquet(f"{root}/{run}")
+        await_all(jobs.start_tap_landing(taps, f"{root}/taps", f"{root}/quarantine", f"{root}/ckpt-{run}"))
+    got = {r.step_id: r.n_copies for r in read_keyed(spark, f"{root}/quarantine").collect()}
+    assert got == {1: 2, 2: 1, 3: 1}
