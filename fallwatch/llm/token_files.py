@@ -14,10 +14,10 @@ written by Spark to any file system; ``position`` grows along all files.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,12 +27,14 @@ from tokenizers import Tokenizer
 
 from fallwatch.llm import tables
 from fallwatch.llm.bpe import tokenizer_path
-from fallwatch.llm.vocabulary import Encoded, PieceEncoder
+from fallwatch.llm.vocabulary import Encoded, PieceEncoder, gather
 from fallwatch.session import scratch_path
 
 END_OF_DOCUMENT = 2
 _DIRECTORY_BITS = 512
 _MARK = "\x00"  # stands between pieces that are encoded together
+_WORD_END = "</w>"
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([,.;:!?&]*)")  # one word, or a word and a run of signs
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -101,17 +103,34 @@ def _encoder(path: str) -> PieceEncoder:
     tokenizer.no_padding()
 
     mark, = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
 
-    def encode(pieces: list[str]) -> Encoded:
-        # one long text costs the library half as much as many short ones
-        joined = tokenizer.encode_batch_fast([f" {_MARK} ".join(pieces)], add_special_tokens=False)[0]
-        ids = np.array(joined.ids, dtype=np.int64)
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_plain(pieces: list[str], words: np.ndarray) -> Encoded:
+        """Pieces of which the number of words is known: each word has one token that ends it."""
+        ids, = ids_of([" ".join(pieces)])
+        return ids, np.diff(np.flatnonzero(ends_word[ids])[np.cumsum(words) - 1], prepend=-1)
+
+    def encode_other(pieces: list[str]) -> Encoded:
+        ids, = ids_of([f" {_MARK} ".join(pieces)])
         marks = np.flatnonzero(ids == mark)
         if len(marks) == len(pieces) - 1:
             return ids[ids != mark], np.diff(marks, prepend=-1, append=len(ids)) - 1
         # a piece holds the mark itself
-        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.array(list(chain.from_iterable(found)), dtype=np.int64), np.array(list(map(len, found)))
+        found = ids_of(pieces)
+        return np.concatenate(found), np.array(list(map(len, found)))
+
+    def encode(pieces: list[str]) -> Encoded:
+        # one long text costs the library half as much as many short ones
+        words = np.array([1 + bool(m[1]) if m else 0 for m in map(_PLAIN.fullmatch, pieces)])
+        plain, other = np.flatnonzero(words), np.flatnonzero(words == 0)
+        parts = [encode_plain([pieces[i] for i in plain], words[plain])] if len(plain) else []
+        parts += [encode_other([pieces[i] for i in other])] if len(other) else []
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return gather((ids, lengths), np.argsort(np.concatenate([plain, other])))
 
     return PieceEncoder(encode)
 

@@ -71,3 +71,11 @@ def test_token_files_keep_order_and_starts(spark, texts, library, tmp_path):
         ids = library.encode(text or "", add_special_tokens=False).ids + [token_files.END_OF_DOCUMENT]
         assert (row.start, row.n_tokens, token_files.unpack(row.tokens).tolist()) == (start, len(ids), ids)
         start += len(ids)
+
+
+def test_pieces_encoded_together_equal_the_library():
+    path = bpe.tokenizer_path()
+    library = Tokenizer.from_file(path)
+    texts = ["Straße!! ÀÉ, don't a,b x.&; İst ª, ß", "a\x00b \x00 word, word", ", . é́ é, <|endoftext|>. Ab", "", None]
+    got = token_files._encoder(path)(texts)
+    assert [x.tolist() for x in got] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
