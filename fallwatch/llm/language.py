@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.llm import tables
@@ -98,9 +98,8 @@ def fit_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER
     of their ids.  Only n-gram presence, of fixed size, reaches Spark's driver.
     None if no row has both a text and a language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    sample = tables.drawn(known, "lang", "doc_id", per_language)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

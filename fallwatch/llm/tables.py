@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fallwatch.session import scratch_path, table_path
 
+_DRAW_SLICES = 64
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars`` of every document."""
@@ -37,3 +39,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def drawn(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """Up to ``size`` rows of each group in the order of a hash of ``key``; ``place`` counts them from 1.
+
+    Each slice of a group is ranked before the group, so however many rows a
+    group has, no task ranks more than a slice of it.
+    """
+    order = [F.xxhash64(key), F.col(key)]
+    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    first = (rows.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(_DRAW_SLICES)))
+             .withColumn("place", place).where(F.col("place") <= size).drop("_slice", "place"))
+    return (first.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+            .where(F.col("place") <= size))

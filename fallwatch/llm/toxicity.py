@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.llm import tables
@@ -225,9 +225,7 @@ def fit_toxicity(rows: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network
                 best = np.append(odds, 0)[np.minimum(padded[at, 0], WORD_ROWS)].clip(0).sum(axis=1).argmax()
                 yield pd.DataFrame({"label": [label], "window": [padded[at[best]].astype("<i4").tobytes()]})
 
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (rows.select("doc_id", "label").withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= per_class).select("doc_id"))
+    drawn = tables.drawn(rows.select("doc_id", "label"), "label", "doc_id", per_class).select("doc_id")
     sample = rows.join(drawn, "doc_id").mapInPandas(suspicious, "label int, window binary").collect()
     sample.sort(key=lambda r: (r.window, r.label))
     given = np.frombuffer(b"".join(r.window for r in sample), dtype="<i4").reshape(-1, WINDOW, 3)
