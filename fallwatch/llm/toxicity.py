@@ -226,7 +226,7 @@ def fit_toxicity(rows: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network
                 yield pd.DataFrame({"label": [label], "window": [padded[at[best]].astype("<i4").tobytes()]})
 
     drawn = tables.drawn(rows.select("doc_id", "label"), "label", "doc_id", per_class).select("doc_id")
-    sample = rows.join(drawn, "doc_id").mapInPandas(suspicious, "label int, window binary").collect()
+    sample = rows.join(F.broadcast(drawn), "doc_id").mapInPandas(suspicious, "label int, window binary").collect()
     sample.sort(key=lambda r: (r.window, r.label))
     given = np.frombuffer(b"".join(r.window for r in sample), dtype="<i4").reshape(-1, WINDOW, 3)
     network = Network(odds)
@@ -258,6 +258,8 @@ def document_toxicity(spark: SparkSession, data_dir: str, held_out: Column | Non
     held_out = tables.fold(F.col("doc_id"), 5) == 0 if held_out is None else held_out
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     marks = tables.labels(spark, data_dir).where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    marked = tables.stored(docs.join(marks.where("label in (0, 1)"), "doc_id"), "marked-texts")
+    # labels grow with the documents, so they are never broadcast
+    marks = marks.where("label in (0, 1)").hint("merge")
+    marked = tables.stored(docs.join(marks, "doc_id"), "marked-texts")
     return score_toxicity(docs, fit_toxicity(marked)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
