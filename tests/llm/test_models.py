@@ -80,8 +80,10 @@ def test_windows_cover_every_word_twice():
     assert set(at.ravel()) == set(range(first[-1] + 1))
 
 
-def test_vector_links_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("part_size", [4096, 50])
+def test_vector_links_equal_brute_force(spark, monkeypatch, part_size):
     monkeypatch.setattr(vectors, "SHARD_SIZE", 60)
+    monkeypatch.setattr(vectors, "PART_SIZE", part_size)
     rnd = np.random.default_rng(5)
     base = rnd.normal(size=(150, 16))
     near = base[rnd.integers(0, 30, 150)] + 0.05 * rnd.normal(size=(150, 16))
