@@ -1,13 +1,17 @@
 """Near-duplicate embeddings through a pruned neighbour graph.
 
 Vectors with one label are dealt to shards by their nearest centres.  Each vector
-lies in several shards, so shards overlap.  Every shard links its vectors to a few
+lies in several shards, so shards overlap.  A tight group of vectors has one centre,
+however large it is, so that all of it meets in one shard.  Every shard links its vectors to a few
 neighbours each, chosen so that no neighbour is much closer to another one than to
 the vector (robust pruning).  The neighbour lists of a vector from all of its shards
 are united.  A search starts at a shard's medoid and at the vector itself, walks to
 the closest vectors, and goes on from every vector in range until it meets no new
 one.  Cosines of the found pairs are computed in double precision.
 
+A shard that holds many vectors, such as a large group of near copies, is cut into
+parts with a graph each, and its vectors search the graphs of all parts.
+
 Equal vectors are one node with a count, and tasks return a count and one link per
 vector, never all pairs of a group.
 """
@@ -23,7 +27,8 @@ from fallwatch.llm import tables
 from fallwatch.operators.components import connected_components
 
 SHARD_SIZE = 1000      # vectors per centre
-MAX_CENTRES = 1024     # per label; above that, shards grow
+MAX_CENTRES = 1024     # per label; above that, shards have more parts
+PART_SIZE = 1024       # vectors in one graph, about
 OVERLAP = 3            # shards that hold a vector
 CANDIDATES = 48        # nearest vectors considered as neighbours
 DEGREE = 16            # neighbours kept
@@ -66,17 +71,20 @@ def build_graph(x: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def range_search(x: np.ndarray, linked: np.ndarray, queries: np.ndarray, threshold: float) -> np.ndarray:
-    """For each query row, which vectors with a cosine of ``threshold`` or more the walk meets.
+def range_search(x: np.ndarray, linked: np.ndarray, queries: np.ndarray, own: np.ndarray | None,
+                 threshold: float) -> np.ndarray:
+    """For each query vector, which rows of ``x`` with a cosine of ``threshold`` or more the walk meets.
 
-    ``linked[i, j]`` is 1.0 where ``j`` is a neighbour of ``i``.
+    ``linked[i, j]`` is 1.0 where ``j`` is a neighbour of ``i``.  ``own`` gives the
+    queries' rows if they are in ``x``; a walk starts there too, and leaves them out.
     """
     line = np.arange(len(queries))
     medoid = int((x @ x.mean(axis=0)).argmax())
     seen = np.zeros((len(queries), len(x)), dtype=bool)
     seen[:, medoid] = True
-    seen[line, queries] = True
-    closeness = x[queries] @ x.T
+    if own is not None:
+        seen[line, own] = True
+    closeness = queries @ x.T
     done = np.zeros_like(seen)
     for _ in range(BEAM):
         best = np.where(seen & ~done, closeness, -np.inf).argmax(axis=1)
@@ -86,23 +94,34 @@ def range_search(x: np.ndarray, linked: np.ndarray, queries: np.ndarray, thresho
         done |= step
         active = step.any(axis=1)
         seen[active] |= step[active].astype(np.float32) @ linked > 0
-    seen[line, queries] = False
+    if own is not None:
+        seen[line, own] = False
     return seen & (closeness >= threshold)
 
 
-def _smallest_reached(found: np.ndarray, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each vector of a shard reaches by the found pairs."""
+def _smallest_reached(ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest id that each vector reaches by the found pairs: queries, targets, and which of them link."""
     low = ids.copy()
     far = np.iinfo(np.int64).max
     while True:
         new = low.copy()
-        new[queries] = np.minimum(low[queries], np.where(found, low, far).min(axis=1))
-        new = np.minimum(new, np.where(found, new[queries][:, None], far).min(axis=0))
+        for queries, targets, hit in found:
+            new[queries] = np.minimum(new[queries], np.where(hit, new[targets], far).min(axis=1, initial=far))
+            new[targets] = np.minimum(new[targets], np.where(hit, new[queries][:, None], far).min(axis=0, initial=far))
         if (new == low).all():
             return low
         low = new
 
 
+def _linked(ids: np.ndarray, near: pd.Series) -> np.ndarray:
+    """Neighbour lists as a symmetric matrix over ascending ``ids``; other ids are left out."""
+    linked = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    for i, others in enumerate(near):
+        at = np.minimum(np.searchsorted(ids, others), len(ids) - 1)
+        linked[i, at[ids[at] == others]] = 1.0
+    return np.maximum(linked, linked.T)
+
+
 def _nodes(vectors: DataFrame) -> DataFrame:
     """One row for each distinct usable vector of a label: smallest id and number of copies."""
     usable = (F.col("label").isNotNull() & (F.size("embedding") > 0)
@@ -113,23 +132,44 @@ def _nodes(vectors: DataFrame) -> DataFrame:
             .groupBy("space", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
 
 
-def _dealt(nodes: DataFrame) -> DataFrame:
+def spread_centres(x: np.ndarray, threshold: float) -> np.ndarray:
+    """Rows of the unit vectors ``x`` to keep as centres: no two within twice the angle of ``threshold``.
+
+    Those with the most others that near come first, so the middle of a dense group
+    is kept and not its edge.
+    """
+    near = x @ x.T >= 2 * max(threshold, 0.0) ** 2 - 1
+    kept, free = [], np.ones(len(x), dtype=bool)
+    for i in np.argsort(-near.sum(axis=1), kind="stable"):
+        if free[i]:
+            kept.append(i)
+            free &= ~near[i]
+    return np.sort(kept)
+
+
+def _dealt(nodes: DataFrame, threshold: float) -> DataFrame:
     """Nodes in the shards of their ``OVERLAP`` nearest centres; ``home`` marks the nearest.
 
     Centres are vectors drawn by a hash of their ids, one for every ``SHARD_SIZE`` and
-    at most ``MAX_CENTRES`` for each label.
+    at most ``MAX_CENTRES`` for each label, without those close to another centre.
     """
+    def spread(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("centre", ignore_index=True)
+        kept = spread_centres(_unit(group["embedding"]), threshold)
+        return pd.DataFrame({"space": group["space"][:1], "centres": [list(group["embedding"][kept])]})
+
     order = Window.partitionBy("space").orderBy(F.xxhash64("node"), "node")
     sizes = nodes.groupBy("space").agg(F.count(F.lit(1)).alias("n"))
     centres = (nodes.select("space", "node", "embedding").withColumn("centre", F.row_number().over(order))
                .where(F.col("centre") <= MAX_CENTRES).join(sizes, "space")
                .where(F.col("centre") <= F.ceil(F.col("n") / SHARD_SIZE))
-               .groupBy("space").agg(F.sort_array(F.collect_list(F.struct("centre", "embedding"))).alias("centres")))
+               .select("space", "centre", "embedding").groupBy("space")
+               .applyInPandas(spread, "space string, centres array<array<float>>"))
 
     def deal(batches):
         for batch in batches:
             for _, group in batch.groupby("space"):
-                centre = _unit(pd.Series([c["embedding"] for c in group["centres"].iloc[0]]))
+                centre = _unit(pd.Series(list(group["centres"].iloc[0])))
                 near = np.argsort(-(_unit(group["embedding"]) @ centre.T), axis=1, kind="stable")[:, :OVERLAP]
                 rows = np.repeat(np.arange(len(group)), near.shape[1])
                 out = group.drop(columns="centres").iloc[rows].copy()
@@ -156,7 +196,8 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float) -> float:
                         yield pd.DataFrame({"node": [node], "true": [int(group["copies"].to_numpy()[near].sum())]})
 
     true = nodes.mapInPandas(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    total = true.join(found, "node").agg(F.sum("true"), F.sum(F.least("true", "others"))).first()
+    others = F.coalesce("others", F.lit(0))
+    total = true.join(found, "node", "left").agg(F.sum("true"), F.sum(F.least("true", others))).first()
     return total[1] / total[0] if total[0] else 1.0
 
 
@@ -171,37 +212,48 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), "label")
     nodes = tables.stored(_nodes(vectors), "vector-nodes")
-    shards = tables.stored(_dealt(nodes), "vector-shards")
     shard = ["space", "shard"]
+    shards = tables.stored(_dealt(nodes, threshold), "vector-shards")
+    parts = shards.groupBy(*shard).agg(F.ceil(F.count(F.lit(1)) / PART_SIZE).cast("int").alias("parts"))
+    shards = shards.join(F.broadcast(parts), shard).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
 
     def neighbours(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["node"].to_numpy()
         return pd.DataFrame({"node": ids, "near": [ids[g[g >= 0]] for g in build_graph(_unit(group["embedding"]))]})
 
-    graph = (shards.groupBy(*shard).applyInPandas(neighbours, "node long, near array<long>")
+    graph = (shards.groupBy(*shard, "part").applyInPandas(neighbours, "node long, near array<long>")
              .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
-        ids, x = group["node"].to_numpy(), _unit(group["embedding"])
-        linked = np.zeros((len(ids), len(ids)), dtype=np.float32)
-        for i, near in enumerate(group["near"]):
-            at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-            linked[i, at[ids[at] == near]] = 1.0
-        linked = np.maximum(linked, linked.T)
-        queries = np.flatnonzero(group["home"])
-        found = range_search(x, linked, queries, threshold)
-        others = np.zeros(len(ids), dtype=np.int64)
-        others[queries] = found @ group["copies"].to_numpy()
-        return pd.DataFrame({"node": ids, "others": others, "reached": _smallest_reached(found, queries, ids)})
-
-    found = tables.stored(shards.join(graph, "node").groupBy(*shard).applyInPandas(
+        ids, x, copies = group["node"].to_numpy(), _unit(group["embedding"]), group["copies"].to_numpy()
+        ends, home, part = (group["low"][0], group["high"][0]), group["home"].to_numpy(), group["part"].to_numpy()
+        others, found = np.zeros(len(ids), dtype=np.int64), []
+        for a, b in {ends, ends[::-1]}:
+            queries, targets = np.flatnonzero(home & (part == a)), np.flatnonzero(part == b)
+            if not len(queries) or not len(targets):
+                continue
+            linked = _linked(ids[targets], group["near"][targets])
+            own = np.searchsorted(targets, queries) if a == b else None
+            hit = np.concatenate([
+                range_search(x[targets], linked, x[queries[i:i + _BLOCK]], None if own is None else own[i:i + _BLOCK], threshold)
+                for i in range(0, len(queries), _BLOCK)])
+            others[queries] += hit @ copies[targets]
+            found.append((queries, targets, hit))
+        out = pd.DataFrame({"node": ids, "others": others, "reached": _smallest_reached(ids, found)})
+        return out[(out["others"] > 0) | (out["node"] != out["reached"])]
+
+    # every two parts of a shard meet once
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    pairs = (shards.join(graph, "node").select("*", other)
+             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
+    found = tables.stored(pairs.groupBy(*shard, "low", "high").applyInPandas(
         search, "node long, others long, reached long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("others").alias("others"))
     groups = connected_components(found.where("node != reached").select(F.col("node").alias("src"), F.col("reached").alias("dst")))
     recall = _audit(nodes, counts, threshold)
-    joined = nodes.join(counts, "node").join(groups, "node", "left").select(
-        "space", "embedding", (F.col("others") + F.col("copies") - 1).alias("n_links"),
+    joined = nodes.join(counts, "node", "left").join(groups, "node", "left").select(
+        "space", "embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
     space = F.concat_ws("/", F.col("label").cast("string"), F.size("embedding").cast("string"))
     return (vectors.withColumn("space", space).join(joined, ["space", "embedding"], "left")

@@ -80,8 +80,10 @@ def test_windows_cover_every_word_twice():
     assert set(at.ravel()) == set(range(first[-1] + 1))
 
 
-def test_vector_links_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("part_size", [1024, 50])
+def test_vector_links_equal_brute_force(spark, monkeypatch, part_size):
     monkeypatch.setattr(vectors, "SHARD_SIZE", 60)
+    monkeypatch.setattr(vectors, "PART_SIZE", part_size)
     rnd = np.random.default_rng(5)
     base = rnd.normal(size=(150, 16))
     near = base[rnd.integers(0, 30, 150)] + 0.05 * rnd.normal(size=(150, 16))
@@ -99,3 +101,20 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert (got <= true).all() and got.sum() >= 0.95 * true.sum()
     assert all(found[i].n_links == 0 and found[i].kept for i, *_ in odd)
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_links_of_a_near_copy_group_with_many_centres(spark, monkeypatch):
+    """Made-up vectors: half of them are near copies, a group as large as a dozen shards."""
+    monkeypatch.setattr(vectors, "SHARD_SIZE", 50)
+    monkeypatch.setattr(vectors, "PART_SIZE", 150)
+    rnd = np.random.default_rng(8)
+    x = rnd.normal(size=(1200, 64))
+    x[:600] = x[0] + 0.07 * rnd.normal(size=(600, 64))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(frame).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.98).sum() - len(x)
+    assert true > 300_000
+    assert sum(r.n_links for r in found.values()) >= 0.99 * true
+    assert found[0].recall >= 0.99
+    assert {found[i].component_id for i in range(600)} == {0}
