@@ -4,11 +4,14 @@ Every source gets a share of the total by its weight.  A source may be repeated
 limited number of times; where its share is above that, the source is held at the
 limit and the others take over the rest by weight, until all fit.  A target of 2.4
 times a source's size takes each document twice and some a third time, in an order
-drawn from a seed.
+drawn from a seed.  Those are taken from each size class in proportion, long documents
+first, so that shorter ones make up for what the long ones take too much or too little.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +59,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: floa
     ``source, weight`` (default: ``cyclic_weights``); sources without a weight get
     none of the mix.  Rows of one source that share an id count as one document.
     Null sources form a source of their own.  The last, partial repetition takes
-    documents in drawing order as long as they fit, then twice the largest one that
-    still does, so a source misses its target by less than its small documents.
+    documents of each size class in drawing order, then twice the largest one of all
+    that still fits.
     """
     sized = tables.stored(docs.groupBy("source", "doc_id").agg(F.sum(word_count(F.col("text"))).alias("size"))
                           .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), "document-sizes")
-    sources = tables.stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    sources = tables.stored(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.max("size").alias("largest")), "source-sizes")
     weights = cyclic_weights(sources) if weights is None else weights
     weighted = _join(sources, weights, "left").fillna(0.0, ["weight"])
     targets = fill_targets(tables.stored(weighted, "source-weights"), max_epochs).drop("weight")
@@ -69,22 +73,57 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: floa
     targets = targets.withColumn("whole", epochs).withColumn(
         "rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
-    # words before each document in its source's drawing order, summed slice by slice
-    sliced = sized.withColumn("slice", F.shiftright("draw", 64 - _SLICES_BITS))
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("n")).select(
-        "source", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("slice_start"))
-    inside = Window.partitionBy("source", "slice").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    drawn = _join(sliced.withColumn("upto", F.sum("size").over(inside)), slices, "inner", "slice")
-    drawn = _join(drawn, targets, "inner")
-    plan = drawn.withColumn("extra", F.col("slice_start") + F.col("upto") <= F.col("rest")).drop(
-        "slice", "slice_start", "upto")
+    # words up to each document in the drawing order of its source and size class, summed slice by slice
+    sliced = sized.withColumns({"slice": F.shiftright("draw", 64 - _SLICES_BITS), "size_class": F.length(F.bin("size"))})
+    whole_class = Window.partitionBy("source", "size_class")
+    before = whole_class.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("source", "size_class", "slice").agg(F.sum("size").alias("n")).select(
+        "source", "size_class", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("slice_start"),
+        F.sum("n").over(whole_class).alias("class_size"))
+    inside = (Window.partitionBy("source", "size_class", "slice").orderBy("draw", "doc_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    drawn = _join(sliced.withColumn("upto", F.sum("size").over(inside)), slices, "inner", "size_class", "slice")
+    drawn = _join(drawn.withColumn("upto", F.col("slice_start") + F.col("upto")), targets, "inner")
+    drawn = tables.stored(drawn.drop("slice", "slice_start"), "drawing-order")
+    plan = _join(drawn, _class_cuts(drawn), "left", "size_class").withColumn(
+        "extra", F.coalesce((F.col("size") > 0) & (F.col("upto") <= F.col("cut")), F.lit(False))).drop(
+        "size_class", "class_size", "largest", "upto", "cut")
     for _ in range(2):
         plan = _take_best_fit(tables.stored(plan, "mix-plan"))
     return plan.select("doc_id", "source", "size", "source_size", "target",
                        (F.col("whole") + F.col("extra").cast("long")).alias("repeats"))
 
 
+def _class_cuts(drawn: DataFrame) -> DataFrame:
+    """``source, size_class, cut``: how many words of each class the partial repetition takes.
+
+    What the longer classes take too much or too little is less than one document, so
+    only documents around a class's share can be the last one taken.
+    """
+    share = F.col("class_size") * F.col("rest") / F.col("source_size")
+    around = drawn.where((F.col("rest") > 0) & (F.col("upto") >= share - 2 * F.col("largest"))
+                         & (F.col("upto") - F.col("size") <= share + 2 * F.col("largest")))
+
+    def cuts(docs: pd.DataFrame) -> pd.DataFrame:
+        rest, below = docs["rest"].iloc[0], docs["source_size"].iloc[0]
+        part, taken, out = rest / below, 0, []
+        for size_class, rows in sorted(docs.groupby("size_class"), key=lambda x: -x[0]):
+            below -= rows["class_size"].iloc[0]
+            ends = np.sort(rows["upto"].to_numpy())
+            ends = np.append((rows["upto"] - rows["size"]).min(), ends)
+            goal = rest - taken - part * below
+            at = max(int(np.searchsorted(ends, goal + 1e-6, side="right")) - 1, 0)
+            if at + 1 < len(ends) and taken + ends[at + 1] <= rest + 1e-6:
+                too_few = taken + ends[at] + below < rest  # even with all shorter documents
+                at += bool(too_few or ends[at + 1] - goal < goal - ends[at])
+            taken += int(ends[at])
+            out.append((docs["source"].iloc[0], int(size_class), int(ends[at])))
+        return pd.DataFrame(out, columns=["source", "size_class", "cut"])
+
+    return around.select("source", "source_size", "rest", "size_class", "class_size", "size", "upto").groupBy(
+        "source").applyInPandas(cuts, f"source {drawn.schema['source'].dataType.simpleString()}, size_class int, cut long")
+
+
 def _join(left: DataFrame, right: DataFrame, how: str, *keys: str) -> DataFrame:
     """Join on ``source``, where null equals null, and further keys."""
     right = right.withColumnsRenamed({k: f"_{k}" for k in ("source", *keys)})

@@ -73,3 +73,17 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+
+
+def test_mix_with_one_very_long_document(spark):
+    """Short documents close the gap that a long one leaves, wherever it is drawn."""
+    rows = [(i, "long", "w " * 100) for i in range(1000)] + [(1000, "long", "w " * 100_000)]
+    rows += [(2000 + i, "other", "w " * 1000) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed, weight in ((1, 1.0), (2, 1.0), (3, 1.0), (4, 0.3), (5, 2.9)):
+        weights = spark.createDataFrame([("long", weight), ("other", 4 - weight)], "source string, weight double")
+        taken, target = defaultdict(int), {}
+        for r in mixing.plan_mix(docs, weights, seed=seed).collect():
+            taken[r.source] += r.size * r.repeats
+            target[r.source] = r.target
+        assert all(0 <= target[s] - taken[s] <= {"long": 100, "other": 1000}[s] for s in target), (seed, taken, target)
