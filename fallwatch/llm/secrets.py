@@ -3,7 +3,8 @@
 Three patterns find assignments to secret-like names, access key ids and long hex
 strings.  Beyond these, a tokenizer's vocabulary tells writing from random
 strings: words and names are made of frequent parts and take few tokens, random
-strings take a token for every one or two characters.  Digests of the usual
+strings take a token for every one or two characters.  Where words are joined to
+other strings by separators, the parts are looked at one by one.  Digests of the usual
 lengths, UUIDs and strings without both letters and digits are no candidates.
 Positions count code points, the end is exclusive.
 """
@@ -30,6 +31,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Parts of a candidate: between separators of one kind, and between any.
+PARTS = [re.compile(f"[^{separators}]{{16,}}") for separators in ("/", "=", "+", "_", "-", "/=+_-")]
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 #: Hex digests of 128, 160, 224, 256, 384 and 512 bits, and UUIDs.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -60,6 +63,19 @@ def _is_random(text: str, vocabulary: tiktoken.Encoding, max_ratio: float) -> bo
         and len(text) < max_ratio * len(vocabulary.encode_ordinary(text))
 
 
+def _random_parts(text: str, vocabulary: tiktoken.Encoding, max_ratio: float,
+                  taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Random strings in a candidate: all of it, or else its longest random parts, clear of the ``taken`` places."""
+    if not MIXED.match(text) or KNOWN.fullmatch(text):
+        return []
+    spans = {(0, len(text))} | {m.span() for part in PARTS for m in part.finditer(text)}
+    found: list[tuple[int, int]] = []
+    for a, b in sorted(spans, key=lambda s: (s[0] - s[1], s)):
+        if not any(c < b and a < d for c, d in taken + found) and _is_random(text[a:b], vocabulary, max_ratio):
+            found.append((a, b))
+    return found
+
+
 def find_spans(text: str, vocabulary: tiktoken.Encoding, max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[Span]:
     """``(start, end, kind)`` of every secret, by start and then in the order of ``KINDS``.
 
@@ -71,8 +87,9 @@ def find_spans(text: str, vocabulary: tiktoken.Encoding, max_ratio: float = MAX_
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     known = sorted(found)
     for m in CANDIDATE.finditer(text):
-        if _is_random(m[0], vocabulary, max_ratio) and not any(a < m.end() and m.start() < b for a, b, _ in known):
-            found.append((m.start(), m.end(), 3))
+        at = m.start()
+        taken = [(a - at, b - at) for a, b, _ in known if a < m.end() and at < b]
+        found += [(at + a, at + b, 3) for a, b in _random_parts(m[0], vocabulary, max_ratio, taken)]
     return [(a, b, KINDS[kind]) for a, b, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -22,6 +23,20 @@ def test_secret_spans(spark):
     assert (clean[0], clean[1], clean[6], clean[9], clean[10]) == ("😀 [assign]' end", "token=short", "see [random] here", None, "")
 
 
+def test_random_strings_joined_to_words():
+    """Random strings made up for the test are found as often after words as alone."""
+    vocabulary, rnd = secrets._vocabulary(secrets.ranks_path()), random.Random(6)
+    keys = ["".join(rnd.choices(string.ascii_letters + string.digits, k=20)) for _ in range(300)]
+    alone = [k for k in keys if secrets.find_spans(k, vocabulary)]
+    assert len(alone) > 280
+    for before, after in (("downloads/documents/", ""), ("session_identifier=", ""), ("", "-configuration_settings")):
+        for k in alone:
+            (a, b, kind), = secrets.find_spans(before + k + after, vocabulary)
+            assert a <= len(before) and len(before) + len(k) <= b and kind in ("random", "hex")
+    for plain in ("downloads/documents/internationalisation2024", "downloads/documents/archive/configuration/international/123e4567-e89b-12d3-a456-426614174000"):
+        assert secrets.find_spans(plain, vocabulary) == []
+
+
 def test_next_texts_and_edits(spark):
     rnd = random.Random(3)
     texts = [None, "", "one line", "é\n\n😀"] + ["\n".join(str(rnd.random()) * 3 for _ in range(rnd.randrange(1, 60))) for _ in range(60)]
