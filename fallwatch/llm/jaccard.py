@@ -32,6 +32,7 @@ from fallwatch.llm.flat import characters, chunks, hash_words, lower_ascii, mix,
 from fallwatch.operators.components import connected_components
 
 BLOCK_NGRAMS = 1 << 18
+BLOCK_DOCS = 2000  # a task compares every two documents of two blocks
 FRAGMENT = 4096
 MAX_BROADCAST_IDS = 1 << 20
 
@@ -152,9 +153,15 @@ def _broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    """``component, blocks``: enough blocks to bound the n-grams and the documents of each."""
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_NGRAMS, F.count(F.lit(1)) / BLOCK_DOCS)
+    return members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
+
+
 def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``src, dst`` that connect the linked classes of every candidate group."""
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    sizes = _block_counts(members)
     members = _broadcast_if_small(tables.stored(members.join(sizes, "component"), "candidate-groups"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,3 +75,9 @@ def test_one_of_each_group_stays_and_rows_without_ids_do(spark):
 
 def test_no_rows(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_blocks_are_bounded_by_documents_and_ngrams(spark):
+    members = spark.range(13_800).select(F.lit(1).alias("component"), F.lit(19).alias("n_shingles")).union(
+        spark.range(10).select(F.lit(2), F.lit(100_000)))
+    assert {r.component: r.blocks for r in jaccard._block_counts(members).collect()} == {1: 7, 2: 4}
