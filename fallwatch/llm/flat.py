@@ -58,11 +58,13 @@ def lower_ascii(codes: np.ndarray) -> np.ndarray:
     return codes + (((codes >= 65) & (codes <= 90)) * np.uint32(32))
 
 
-def word_spans(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(codes: np.ndarray, bounds: np.ndarray,
+               outside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First position and length of every word, and the index of the first word of
-    each text (one more entry than texts)."""
+    each text (one more entry than texts).  ``outside`` marks the characters between
+    words, white space if it is not given."""
     inside = np.empty(len(codes) + 1, dtype=bool)
-    inside[:-1] = ~is_space(codes)
+    inside[:-1] = ~(is_space(codes) if outside is None else outside)
     inside[-1] = False
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
@@ -78,11 +80,20 @@ def word_spans(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_words(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's characters."""
+    """A 64-bit hash of each word's characters.
+
+    Every letter is scattered together with its place before the sum, so words whose
+    letters differ in a regular pattern don't cancel out.
+    """
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    powers = np.cumprod(np.full(int(lengths.max()), _MULTIPLIER), dtype=np.uint64)
+    places = mix(np.arange(1, int(lengths.max()) + 1, dtype=np.uint64) * _MULTIPLIER)
     offsets = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
     letters = codes[place + np.repeat(starts, lengths)].astype(np.uint64)
-    return mix(np.add.reduceat((letters + np.uint64(1)) * powers[place], offsets))
+    letters *= _MIX_1
+    letters ^= places[place]
+    letters ^= letters >> np.uint64(32)
+    letters *= _MIX_2
+    letters ^= letters >> np.uint64(29)
+    return mix(np.add.reduceat(letters, offsets))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fallwatch.session import scratch_path, table_path
 
 _DRAW_SLICES = 64
+_BLOCK_ROWS = 1000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,32 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "embeddings"))
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conv_id, turn, role, text``: one row per turn."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, text`` of every benchmark item."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def stream_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """``function`` over the rows of each partition, one after another and in their order.
+
+    Neither side ever holds more than a block of rows.  The result keeps the
+    partitions and the order, so a second call can go on from the first without a shuffle.
+    """
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = function(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        while block := list(islice(rows, _BLOCK_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*block), types.types)], schema=types)
+
+    return df.mapInArrow(blocks, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the session's checkpoint folder and read back.
 
