@@ -45,3 +45,17 @@ def utc_day(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1e6)
+
+
+def plausible_time(event: str, seen: str, ahead: str = "2 days") -> Column:
+    """The event's time, or when it was seen if the event claims to be from after that.
+
+    Watermarks follow the latest event time.  On this column, one record dated far in
+    the future does not make all later ones late.
+    """
+    return F.when(F.col(event) <= F.col(seen) + F.expr(f"INTERVAL {ahead}"), F.col(event)).otherwise(F.col(seen))
+
+
+def utc_midnight(ts: Column | str) -> Column:
+    """The start of a timestamp's UTC calendar day, as a timestamp."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY))

@@ -114,16 +114,29 @@ def dedup_events(risk_messages: DataFrame) -> DataFrame:
     return dedup_valid_rows(risk.decoded_positions(risk_messages).where("is_valid"))
 
 
-def dedup_valid_rows(rows: DataFrame) -> DataFrame:
-    """``dedup_events`` over already decoded valid rows (batch or stream)."""
+def dedup_valid_rows(rows: DataFrame, *closing: str) -> DataFrame:
+    """``dedup_events`` over already decoded valid rows (batch or stream).
+
+    A stream also groups by the ``closing`` column of its watermark, which may split the
+    copies of a row; ``join_copies`` puts them together.
+    """
     first = F.struct("message_time", "partition", "offset")
-    return (rows.groupBy("customer", "risk_time")
+    return (rows.groupBy("customer", "risk_time", *closing)
             .agg(F.min_by(F.struct("score", "partition", "offset", "message_time"), first)
                  .alias("f"), F.count(F.lit(1)).alias("n_copies"))
             .select("customer", "risk_time", F.col("f.score").alias("score"),
                     F.col("f.partition").alias("first_partition"),
                     F.col("f.offset").alias("first_offset"),
-                    F.col("f.message_time").alias("first_message_time"), "n_copies"))
+                    F.col("f.message_time").alias("first_message_time"), "n_copies", *closing))
+
+
+def join_copies(events: DataFrame) -> DataFrame:
+    """One row per (customer, risk_time) from rows that each stand for some of its copies."""
+    found = ["score", "first_partition", "first_offset", "first_message_time"]
+    first = F.struct("first_message_time", "first_partition", "first_offset")
+    return (events.groupBy("customer", "risk_time")
+            .agg(F.min_by(F.struct(*found), first).alias("f"), F.sum("n_copies").alias("n_copies"))
+            .select("customer", "risk_time", "f.*", "n_copies"))
 
 
 def outliers(events: DataFrame, min_scores: int = 5, k: float = 3.0) -> DataFrame:

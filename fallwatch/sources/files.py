@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,16 +32,31 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the folders directly below ``path``; none if it does not exist."""
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     p, fs = _fs_path(spark, path)
-    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, as a marker."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that readers see whole or not at all; it must not exist yet."""
     p, fs = _fs_path(spark, path)
-    fs.create(p, True).close()
+    draft, _ = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:

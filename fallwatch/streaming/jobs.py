@@ -28,14 +28,15 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from fallwatch import schemas
 from fallwatch.functions import codec
+from fallwatch.functions.time import plausible_time, utc_midnight
 from fallwatch.plans import assessments, audit, changes, enrichment, profiles, risk, scores
 from fallwatch.session import table_path
+from fallwatch.sources.files import path_exists
 from fallwatch.sources.tables import CHANGE_FEED, RISK_TOPIC, STEP_TAPS
 from fallwatch.sources.topics import kafka_options, read_topic_stream
+from fallwatch.streaming.keyed import merge_keyed, range_bucket, read_keyed, read_keys, replace_keys
 from fallwatch.streaming.runner import AVAILABLE_NOW, await_all, new_job_paths
-from fallwatch.streaming.sinks import (BUCKET, append_to_table, key_bucket, merge_keyed,
-                                       overwrite_batch, path_exists, range_bucket,
-                                       read_appended, read_keyed, replace_keys)
+from fallwatch.streaming.sinks import append_to_table, overwrite_batch, read_appended
 
 # Lateness allowance of event-time state.  Late uploads of scores and taps
 # arrive up to a few days after the event and device clocks can run a day
@@ -293,15 +294,15 @@ def start_quarantine(change_stream: DataFrame, risk_stream: DataFrame, table: st
 
 # Keyed state -----------------------------------------------------------------
 
-def _valid_positions(risk_stream: DataFrame, event_time: str, lateness: str) -> DataFrame:
-    """Valid risk rows, one per position, with a watermark on ``event_time``."""
+def _valid_rows(risk_stream: DataFrame, lateness: str) -> DataFrame:
+    """Valid risk rows with a watermark that no impossible ``riskDate`` can move."""
     return (risk.decoded_positions(risk_stream).where("is_valid")
-            .withWatermark(event_time, lateness)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+            .withColumn("event_time", plausible_time("risk_time", "message_time"))
+            .withWatermark("event_time", lateness))
 
 
 def start_latest_risk(risk_stream: DataFrame, positions: str, table: str, checkpoint: str,
-                      buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Upsert each customer's latest score; an older score never wins.
 
     Valid messages are kept in ``positions``, one per topic position and bucketed
@@ -313,13 +314,10 @@ def start_latest_risk(risk_stream: DataFrame, positions: str, table: str, checkp
         valid = (risk.decoded_positions(batch).where("is_valid")
                  .select("customer", "risk_time", "score", "message_time", "partition", "offset")
                  .dropDuplicates(["partition", "offset"]))
-        merge_keyed(valid, positions, ["partition", "offset", "customer"], buckets=buckets,
-                    bucket_on=["customer"])
-        touched = [r[0] for r in valid.select(key_bucket(["customer"], buckets)).distinct().collect()]
-        if touched:
-            stored = (spark.read.parquet(positions).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-                      .join(valid.select("customer").distinct(), "customer", "left_semi"))
-            merge_keyed(scores.latest_per_customer(stored), table, ["customer"], buckets=buckets)
+        if not valid.isEmpty():
+            merge_keyed(valid, positions, ["partition", "offset", "customer"], bucket_on=["customer"])
+            stored = read_keys(spark, positions, valid.select("customer"))
+            merge_keyed(scores.latest_per_customer(stored), table, ["customer"])
     return _foreach(risk_stream, write, checkpoint, trigger)
 
 
@@ -332,8 +330,7 @@ def start_profile_current(change_stream: DataFrame, table: str, checkpoint: str,
 
 
 def start_profile_history(change_stream: DataFrame, members: str, history: str,
-                          checkpoint: str, buckets: int = 64,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep every email's version history, closing the previous current row.
 
     Members are stored bucketed by email.  Each batch recomputes the history
@@ -345,15 +342,10 @@ def start_profile_history(change_stream: DataFrame, members: str, history: str,
         spark = batch.sparkSession
         m = (changes.customer_members(batch).where(F.col("email").isNotNull())
              .dropDuplicates(["partition", "offset", "pos"]))
-        merge_keyed(m, members, ["partition", "offset", "pos"], buckets=buckets,
-                    bucket_on=["email"])
-        touched = [r[0] for r in m.select(key_bucket(["email"], buckets)).distinct().collect()]
-        if not touched:
-            return
-        emails = m.select("email").distinct()
-        stored = (spark.read.parquet(members).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-                  .join(emails, "email", "left_semi"))
-        replace_keys(changes.profile_history(stored), history, ["email"], buckets=buckets)
+        if not m.isEmpty():
+            merge_keyed(m, members, ["partition", "offset", "pos", "email"], bucket_on=["email"])
+            stored = read_keys(spark, members, m.select("email"))
+            replace_keys(changes.profile_history(stored), history, ["email"])
     return _foreach(change_stream, write, checkpoint, trigger)
 
 
@@ -367,24 +359,20 @@ def start_daily_summary(risk_stream: DataFrame, per_customer: str, summary: str,
     batch upserts its changed (day, customer) rows and recomputes the touched
     days' summary rows.
     """
-    valid = _valid_positions(risk_stream, "risk_time", lateness)
-    per = (valid.groupBy(F.window("risk_time", "1 day").alias("w"), "customer")
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("score").cast("double")).alias("total"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "customer", "n", "total"))
+    valid = _valid_rows(risk_stream, lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
+    per = (valid.groupBy(F.window("event_time", "1 day").alias("closing"),
+                         utc_midnight("risk_time").alias("window_start"), "customer")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("double")).alias("total"))
+           .select("window_start", "customer", F.col("closing.start").alias("closing"), "n", "total"))
 
     def write(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
         if batch.isEmpty():
             return
-        merge_keyed(batch, per_customer, ["window_start", "customer"],
-                    bucket_on=["window_start"])
-        days = batch.select("window_start").distinct()
-        rows = read_keyed(spark, per_customer).join(days, "window_start", "left_semi")
-        merge_keyed(rows.groupBy("window_start", "window_end")
-                    .agg(F.sum("n").alias("n_scores"),
-                         F.count(F.lit(1)).alias("n_customers"),
+        merge_keyed(batch, per_customer, ["window_start", "customer", "closing"], bucket_on=["window_start"])
+        rows = read_keys(batch.sparkSession, per_customer, batch.select("window_start"))
+        merge_keyed(rows.groupBy("window_start")
+                    .agg((F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+                         F.sum("n").alias("n_scores"), F.countDistinct("customer").alias("n_customers"),
                          (F.sum("total") / F.sum("n")).alias("avg_score")),
                     summary, ["window_start"])
     return _foreach(per, write, checkpoint, trigger, mode="update")
@@ -392,10 +380,14 @@ def start_daily_summary(risk_stream: DataFrame, per_customer: str, summary: str,
 
 def start_event_dedup(risk_stream: DataFrame, table: str, checkpoint: str,
                       lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """One row per (customer, risk_time); state is bounded by the lateness allowance."""
-    rows = risk.decoded_positions(risk_stream).where("is_valid").withWatermark("risk_time", lateness)
-    return _foreach(scores.dedup_valid_rows(rows),
-                    lambda b, _: merge_keyed(b, table, ["customer", "risk_time"]),
+    """Rows per (customer, risk_time); state is bounded by the lateness allowance.
+
+    Copies of a score with an impossible date may stand in several rows;
+    ``scores.join_copies`` reads the table as one row each.
+    """
+    return _foreach(scores.dedup_valid_rows(_valid_rows(risk_stream, lateness), "event_time"),
+                    lambda b, _: merge_keyed(b, table, ["customer", "risk_time", "event_time"],
+                                             bucket_on=["customer", "risk_time"]),
                     checkpoint, trigger, mode="update")
 
 
@@ -532,7 +524,7 @@ def run_risk_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = new_job_paths(spark, "risk-event-dedup")
     (r,) = _streams(spark, data_dir, [RISK_TOPIC])
     await_all(start_event_dedup(r, paths.table("events"), paths.checkpoint))
-    return read_keyed(spark, paths.table("events"), EVENT_DEDUP_ROW)
+    return scores.join_copies(read_keyed(spark, paths.table("events"), EVENT_DEDUP_ROW))
 
 
 # Test completion on the tap stream -------------------------------------------
@@ -545,14 +537,16 @@ def closed_tests(tap_stream: DataFrame, lateness: str = "5 days", gap: str = "2
     taps (seconds apart, a skewed device clock at most a day off) form one
     session, and append mode emits it once the watermark - the newest tap
     time minus ``lateness`` - passes the session's end.  Late uploads within
-    ``lateness`` still count.  The per-token state holds that token's taps
-    (a test has about 30); repeated uploads of a step are resolved from them
-    exactly as the batch summary does: each step counts once at its earliest
-    tap time, and the customer is the smallest text over all copies.
+    ``lateness`` still count.  A tap dated after its arrival takes part by its time of
+    arrival.  Uploads that only repeat a tap stop before the per-token state, which holds a test's about
+    30 taps; each step counts once at its earliest tap time, and the customer is
+    the smallest text over all copies.
     """
-    taps = (tap_stream.withWatermark("tapped_at", lateness)
-            .where(F.col("test_token").isNotNull()))
-    g = (taps.groupBy("test_token", F.session_window("tapped_at", gap).alias("s"))
+    taps = (tap_stream.where(F.col("test_token").isNotNull())
+            .withColumn("event_time", plausible_time("tapped_at", "received_at"))
+            .withWatermark("event_time", lateness)
+            .dropDuplicatesWithinWatermark(["test_token", "step_id", "tapped_at", "customer"]))
+    g = (taps.groupBy("test_token", F.session_window("event_time", gap).alias("s"))
          .agg(F.min("customer").alias("customer"),
               F.collect_list(F.struct("step_id", "tapped_at")).alias("copies")))
     by_step = F.array_sort("copies")

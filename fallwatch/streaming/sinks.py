@@ -1,168 +1,16 @@
-"""Sinks for streaming jobs: append-only tables, keyed upserts and a console.
+"""Sinks for streaming jobs: append-only tables and a console.
 
-``merge_keyed`` gives MERGE semantics on plain parquet: the table is
-partitioned by a hash bucket of its key, and each micro-batch rewrites only
-the buckets it touches (dynamic partition overwrite), keeping per key the
-row that wins by a given order.  Replaying a batch after a failure yields
-the same table, because the winner of a key never depends on how often a row
-was offered.
+Tables that hold one row per key are in ``fallwatch.streaming.keyed``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.sources.files import (create_empty_file, path_exists, remove_own_folder,
-                                     subfolders)
-
-DEFAULT_BUCKETS = 64
-BUCKET = "_bucket"
-_SOURCE = "_merge_source"
-
-
-def key_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
-    """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def range_bucket(column: str, width: int, *prefix: str) -> Column:
-    """A bucket from a growing key: ``column div width``, within ``prefix`` columns.
-
-    Keys that grow with arrival (topic offsets, app-assigned step ids) put a
-    micro-batch into a handful of recent buckets.
-    """
-    code = F.floor(F.col(column) / F.lit(width))
-    for p in reversed(prefix):
-        code = F.col(p).cast("long") * F.lit(1_000_000_000) + code
-    return code.cast("long")
-
-
-def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str],
-                order: Sequence[str] | None = None, keep: str = "greatest",
-                buckets: int = DEFAULT_BUCKETS,
-                bucket_on: Sequence[str] | None = None,
-                bucket_expr: Column | None = None) -> None:
-    """Upsert ``batch`` into the parquet table at ``path``, one row per key.
-
-    With ``order`` the row with the greatest (``keep="greatest"``) or least
-    (``keep="least"``) order wins, whether it was already in the table or is
-    new; without it a new row replaces the stored one.  Only touched buckets
-    are read and rewritten.  The list of touched buckets is the only thing
-    brought to the driver: at most ``buckets`` entries, or with ``bucket_expr``
-    one for each range that the batch touches.
-    ``bucket_on`` (default: the key) chooses the columns that place a row in
-    a bucket; they must be a function of the key.  ``bucket_expr`` replaces
-    the hash by an expression of the key, such as an offset range, so that
-    batches of new keys touch only the few newest buckets instead of all.
-    """
-    spark = batch.sparkSession
-    finish_swaps(spark, path)
-    keys = list(keys)
-    cols = [c for c in batch.columns]
-    bucket = bucket_expr if bucket_expr is not None else key_bucket(list(bucket_on or keys),
-                                                                    buckets)
-    new = batch.withColumn(BUCKET, bucket.cast("long")).withColumn(_SOURCE, F.lit(1))
-    new = new.persist()
-    try:
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        combined = new
-        if path_exists(spark, path):
-            old = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-                   .select(*cols, BUCKET).withColumn(_SOURCE, F.lit(0)))
-            combined = old.unionByName(new)
-        if order and keep == "least":
-            # the least order wins; on equal order the new row wins
-            pick, rank = F.min_by, [F.col(c) for c in order] + [-F.col(_SOURCE)]
-        else:
-            pick, rank = F.max_by, [F.col(c) for c in (order or [])] + [F.col(_SOURCE)]
-        merged = (combined.groupBy(*keys, BUCKET)
-                  .agg(pick(F.struct(*[c for c in cols if c not in keys]), F.struct(*rank))
-                       .alias("_row"))
-                  .select(*keys, "_row.*", BUCKET)
-                  .select(*cols, BUCKET))
-        _swap_buckets(merged, path)
-    finally:
-        new.unpersist()
-
-
-def _swap_buckets(rows: DataFrame, path: str) -> None:
-    """Overwrite the buckets present in ``rows`` with them, through a staging copy.
-
-    The rows are written to a staging folder first.  Its success file, written
-    last, decides: from then on the new buckets count, and a swap that breaks
-    off part-way is finished by ``finish_swaps`` before the table is merged again.
-    """
-    spark = rows.sparkSession
-    staging = f"{_staging(path)}/{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
-    _apply(spark, staging, path)
-    remove_own_folder(spark, staging)
-
-
-def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}_staging"
-
-
-def _apply(spark: SparkSession, staging: str, path: str) -> None:
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def finish_swaps(spark: SparkSession, path: str) -> None:
-    """Repeat a swap that an earlier run had staged completely but not finished.
-
-    Its folder is marked as applied and left in place.
-    """
-    for staging in subfolders(spark, _staging(path)):
-        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_APPLIED"):
-            _apply(spark, staging, path)
-            create_empty_file(spark, f"{staging}/_APPLIED")
-
-
-def replace_keys(rows: DataFrame, path: str, keys: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace every stored row of the keys present in ``rows`` by ``rows``.
-
-    For tables holding several rows per key (a version history): the keys in
-    ``rows`` lose all their stored rows and get exactly the new ones; other
-    keys in the touched buckets are kept as they are.
-    """
-    spark = rows.sparkSession
-    finish_swaps(spark, path)
-    keys = list(keys)
-    cols = list(rows.columns)
-    new = rows.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
-    try:
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        combined = new.select(*cols, BUCKET)
-        if path_exists(spark, path):
-            old = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-                   .select(*cols, BUCKET))
-            kept = old.join(new.select(*keys).distinct(), keys, "left_anti").select(*cols, BUCKET)
-            combined = kept.unionByName(combined)
-        _swap_buckets(combined, path)
-    finally:
-        new.unpersist()
-
-
-def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A table written by ``merge_keyed``, without its bucket column.
-
-    With ``schema``, a table that was never written (no input yet) reads as
-    an empty table of that schema.
-    """
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET)
+from fallwatch.sources.files import path_exists
 
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -14,13 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fallwatch import schemas
-from fallwatch.plans import enrichment, profiles, risk
+from fallwatch.plans import enrichment, profiles, risk, scores
 from fallwatch.sources.topics import read_topic_stream
-from fallwatch.streaming import jobs
+from fallwatch.streaming import jobs, keyed
+from fallwatch.streaming.keyed import merge_keyed, read_keyed
 from fallwatch.streaming.runner import await_all
-from fallwatch.streaming import sinks
-from fallwatch.streaming.sinks import merge_keyed, read_keyed
-from tests.helpers import change_value, messages, profile
+from tests.helpers import T0, change_value, messages, profile
 
 
 def _score(email, score):
@@ -135,20 +134,32 @@ def test_replays_over_empty_tables_return_empty_typed_results(spark):
         assert df.columns, name
 
 
+def test_a_small_batch_rewrites_few_buckets(spark):
+    path = tempfile.mkdtemp(prefix="ranges-") + "/t"
+    rows = spark.range(4000).select("id", F.lit("old").alias("v"))
+    merge_keyed(rows, path, ["id"], bucket_rows=100)
+    before = keyed.current_version(spark, path)
+    merge_keyed(rows.where("id = 7").withColumn("v", F.lit("new")), path, ["id"], bucket_rows=100)
+    after = keyed.current_version(spark, path)
+    assert before.buckets == after.buckets >= 40 and len(before.parts) == len(after.parts)
+    assert sum(before.parts[b] != after.parts[b] for b in after.parts) == 1
+    assert read_keyed(spark, path).where("v = 'new'").count() == 1 and read_keyed(spark, path).count() == 4000
+    # the table grows out of its buckets and gets more of them
+    merge_keyed(spark.range(4000, 40_000).select("id", F.lit("old").alias("v")), path, ["id"], bucket_rows=100)
+    assert keyed.current_version(spark, path).buckets >= 400
+    assert read_keyed(spark, path).count() == read_keyed(spark, path).select("id").distinct().count() == 40_000
+
+
 def test_range_buckets_leave_older_buckets_untouched(spark):
-    import os
-    from fallwatch.streaming.sinks import range_bucket
     path = tempfile.mkdtemp(prefix="ranges-") + "/t"
     def rows(offsets):
         return spark.createDataFrame([(0, o, f"v{o}") for o in offsets],
                                      "partition int, offset long, v string")
-    bucket = range_bucket("offset", 1000, "partition")
+    bucket = keyed.range_bucket("offset", 1000, "partition")
     merge_keyed(rows(range(0, 10)), path, ["partition", "offset"], bucket_expr=bucket)
-    old = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
-           if d.startswith("_bucket=")}
+    old = keyed.current_version(spark, path).parts
     merge_keyed(rows(range(5000, 5010)), path, ["partition", "offset"], bucket_expr=bucket)
-    for d, files in old.items():
-        assert sorted(os.listdir(os.path.join(path, d))) == files
+    assert old.items() < keyed.current_version(spark, path).parts.items()
     assert read_keyed(spark, path).count() == 20
 
 
@@ -193,25 +204,69 @@ def test_scores_wait_for_their_profile(spark):
     assert got == [("a@x.test", 1.0), ("a@x.test", 5.0), ("a@x.test", 5.0)]
 
 
-def test_a_broken_swap_is_finished_by_the_next_merge(spark, monkeypatch):
-    path = tempfile.mkdtemp(prefix="swap-") + "/table"
+@pytest.mark.parametrize("step", ["publish_text", "_read"])
+def test_a_broken_merge_leaves_the_table_as_it_was(spark, monkeypatch, step):
+    path = tempfile.mkdtemp(prefix="broken-") + "/table"
     table = spark.range(50).select(F.col("id").alias("k"), F.lit("old").alias("v"))
-    merge_keyed(table, path, ["k"], buckets=4)
+    merge_keyed(table, path, ["k"], bucket_rows=10)
+    reader = read_keyed(spark, path)
 
-    def broken(spark, staging, path):
-        """Damages the table as a crash in the middle of a swap would."""
-        spark.read.parquet(path).limit(0).write.mode("overwrite").parquet(path + "-empty")
-        spark.read.parquet(path + "-empty").write.mode("overwrite").partitionBy(sinks.BUCKET).parquet(path)
+    def lost(*_):
         raise OSError("lost")
     new = table.where("k < 5").withColumn("v", F.lit("new"))
     with monkeypatch.context() as m:
-        m.setattr(sinks, "_apply", broken)
+        m.setattr(keyed, step, lost)
         with pytest.raises(OSError):
-            merge_keyed(table.withColumn("v", F.lit("new")), path, ["k"], buckets=4)
-    for value in ("newer", "newest"):
-        merge_keyed(new.withColumn("v", F.lit(value)), path, ["k"], buckets=4)
-    got = {r.k: r.v for r in read_keyed(spark, path).collect()}
-    assert got == {k: "newest" if k < 5 else "new" for k in range(50)}
+            merge_keyed(new, path, ["k"], bucket_rows=10)
+    assert read_keyed(spark, path).where("v = 'old'").count() == 50
+    for _ in range(2):
+        merge_keyed(new, path, ["k"], bucket_rows=10)
+    assert {r.k: r.v for r in read_keyed(spark, path).collect()} == {k: "new" if k < 5 else "old" for k in range(50)}
+    assert reader.where("v = 'old'").count() == 50  # a reader that began before keeps its version
+
+
+def test_replaced_folders_go_after_some_versions(spark, monkeypatch):
+    import os
+    monkeypatch.setattr(keyed, "KEPT_VERSIONS", 2)
+    path = tempfile.mkdtemp(prefix="versions-") + "/table"
+    for value in range(6):
+        merge_keyed(spark.createDataFrame([(1, value)], "k int, v int"), path, ["k"])
+    left = [d for d in os.listdir(f"{path}/rows") if any(n.startswith("_bucket") for n in os.listdir(f"{path}/rows/{d}"))]
+    assert len(left) == 3 and [tuple(r) for r in read_keyed(spark, path).collect()] == [(1, 5)]
+
+
+def test_a_score_dated_far_ahead_costs_no_other(spark):
+    root = tempfile.mkdtemp(prefix="ahead-")
+
+    def run():
+        await_all(jobs.start_daily_summary(_stream(spark, f"{root}/risk"), f"{root}/per", f"{root}/days", f"{root}/c1"))
+        await_all(jobs.start_event_dedup(_stream(spark, f"{root}/risk"), f"{root}/events", f"{root}/c2"))
+    ahead = '{"customer":"a@x.test","score":1.0,"riskDate":"2099-01-01T00:00:00.000Z"}'
+    messages(spark, [_score("a@x.test", 1.0), ahead]).write.parquet(f"{root}/risk")
+    run()
+    for day in (1, 2):
+        later = [_score("b@x.test", 3.0), ahead]
+        messages(spark, later, first_offset=10 * day, start=T0 + dt.timedelta(days=day)).write.mode("append").parquet(f"{root}/risk")
+        run()
+    days = {str(r.window_start)[:10]: (r.n_scores, r.n_customers) for r in read_keyed(spark, f"{root}/days").collect()}
+    assert sum(n for n, _ in days.values()) == 6 and max(days.items()) == ("2099-01-01", (3, 1))
+    events = {(r.customer, r.risk_time.year): r.n_copies for r in scores.join_copies(read_keyed(spark, f"{root}/events")).collect()}
+    assert events == {("a@x.test", 2026): 1, ("a@x.test", 2099): 3, ("b@x.test", 2026): 2}
+
+
+def test_a_tap_dated_far_ahead_costs_no_other(spark):
+    root = tempfile.mkdtemp(prefix="ahead-taps-")
+    t = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    far = dt.datetime(2099, 1, 1, tzinfo=dt.timezone.utc)
+
+    def upload(rows):
+        spark.createDataFrame(rows, schemas.STEP_TAP).write.mode("append").parquet(f"{root}/taps")
+        taps = read_topic_stream(spark, f"{root}/taps", schema=schemas.STEP_TAP)
+        await_all(jobs.start_test_completion(taps, f"{root}/tests", f"{root}/ckpt"))
+    upload([(1, "a", "one", t, t), (2, "a", "one", far, t)])
+    upload([(3, "b", "two", t, t), (3, "b", "two", t, t + dt.timedelta(hours=1))])
+    upload([(4, "c", "last", t + dt.timedelta(days=30), t + dt.timedelta(days=30))])
+    assert {r.test_token: r.n_taps for r in spark.read.parquet(f"{root}/tests").collect()} == {"one": 2, "two": 1}
 
 
 def test_state_of_a_hot_customer_is_spread(spark):
