@@ -38,10 +38,13 @@ def whole_json(text: Column | str) -> Column:
     """The text if it is one JSON value from its first to its last character, else null.
 
     Spark's JSON functions stop after the first value, so ``{...} junk`` would
-    pass.  As the first of two array elements, such a text breaks the array.
+    pass.  As the first of two array elements, such a text breaks the array, unless it closes
+    the array itself; then it cannot also be the first of two object fields.
     """
     text = _col(text)
-    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))) == 2
+    return F.when(in_array & (~F.contains(text, F.lit("]")) | in_object), text)
 
 
 def _parse(text: Column | str, schema: StructType) -> Column:

@@ -101,10 +101,10 @@ def fixed_size_tests(taps: DataFrame, steps_per_test: int = STEPS_PER_TEST,
     """Each customer's distinct taps cut into consecutive tests of fixed size.
 
     Taps are numbered per exact customer text by (tapped_at, step_id); a final
-    group shorter than ``steps_per_test`` is dropped.
+    group shorter than ``steps_per_test`` is dropped.  A step sent several times counts
+    once, for the customer of the copy received first.
     """
-    t = (taps.where(F.col("customer").isNotNull())
-         .groupBy("customer", "step_id").agg(F.min("tapped_at").alias("tapped_at")))
+    t = one_copy_per_step(taps.where(F.col("customer").isNotNull())).select("customer", "step_id", "tapped_at")
     numbered = ordinal_within(t, ["customer"], ["tapped_at", "step_id"], out="n",
                               bucket_seconds=bucket_seconds)
     test_no = (F.floor((F.col("n") - 1) / steps_per_test) + 1).cast("int")
@@ -376,12 +376,8 @@ def step_tap_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 TOKEN_ASSESSMENTS_SQL = f"""WITH {TOKEN_TESTS}
 SELECT test_token, customer, n_taps, started, last_tap, completed, finished FROM token_tests"""
 
-_FIXED = """
-d AS (
-  SELECT customer, step_id, min(tapped_at) AS tapped_at FROM step_taps
-  WHERE customer IS NOT NULL GROUP BY customer, step_id
-),
-n AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY tapped_at, step_id) AS n FROM d),
+_FIXED = f"""{one_copy("customer IS NOT NULL")},
+n AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY tapped_at, step_id) AS n FROM one_copy),
 g AS (
   SELECT customer, CAST((n - 1) // 30 + 1 AS INTEGER) AS test_no, count(*) AS c,
          min(tapped_at) AS started, max(tapped_at) AS finished

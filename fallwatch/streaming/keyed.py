@@ -174,10 +174,13 @@ def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return _read(spark, path, list(parts.values()))
 
 
-def read_keys(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+def read_keys(spark: SparkSession, path: str, wanted: DataFrame, schema=None) -> DataFrame:
     """The stored rows that match a row of ``wanted``, whose columns are those that
-    place rows in buckets.  Only the buckets of these keys are read."""
+    place rows in buckets.  Only the buckets of these keys are read.  ``schema`` is as
+    in ``read_keyed``."""
     version, keys = current_version(spark, path), wanted.columns
+    if schema is not None and not version.parts:
+        return spark.createDataFrame([], schema)
     touched = wanted.select(hash_bucket(keys, version.buckets)).distinct().collect()
     parts = [version.parts[str(b)] for (b,) in touched if str(b) in version.parts]
     stored = _read(spark, path, parts or list(version.parts.values())[:1])
