@@ -1,19 +1,19 @@
 """Documents whose word n-grams overlap: an exact Jaccard join, and its groups.
 
-A document is the set of its distinct n-grams, as 64-bit hashes.  Two documents
-link when their Jaccard similarity reaches a threshold in percent.  The job finds
-every link, but writes down only enough of them to connect each group:
+A document is the set of its distinct n-grams, as 64-bit hashes, whose order is cut into
+fragments.  Two documents link when their Jaccard similarity reaches a threshold in
+percent.  The job finds every link, but writes down only enough of them to connect each
+group:
 
 1. Documents with equal sets become one class.
-2. Linked documents share n-grams among the first of each in hash order.  Counts
-   over all documents show which of these n-grams repeat; ordering them by count
-   leaves a few rare n-grams per document that any partner must share one of.
-   Passages that many documents quote sort last and bring nobody together.
-3. Classes that share such an n-gram, directly or through others, form a
-   candidate group, cut into blocks of bounded size.
-4. For each pair of blocks the order of n-grams is cut into fragments.  Overlaps
-   are counted in each fragment by one matrix product and summed for each pair of
-   documents.  The task returns a spanning forest of the links that it finds.
+2. Linked documents differ in a few n-grams at most.  Cut into more fragments than that, their
+   sets are equal in one fragment at least.  A task gives each fragment's n-grams one hash, and
+   classes that share a hash become candidates.  Passages that many documents quote don't
+   bring them together, as each document's own n-grams fall into the same fragments.
+3. Candidates that hang together form a group, cut into blocks of bounded size.
+4. For each pair of blocks, overlaps are counted in one fragment after the other by
+   matrix products and summed for each pair of documents.  The task returns a spanning forest of the links that it
+   finds.
 
 No step writes all pairs of a group, and no task holds more than two blocks.
 """
@@ -34,7 +34,7 @@ from fallwatch.operators.components import connected_components
 BLOCK_NGRAMS = 1 << 18
 BLOCK_DOCS = 2000  # a task compares every two documents of two blocks
 FRAGMENT = 4096
-MAX_BROADCAST_IDS = 1 << 20
+SEEN_SETS = 1 << 18  # sets that a task remembers, to offer equal ones once
 
 
 def ngram_sets(texts: Sequence[str | None], words: int) -> Iterator[np.ndarray]:
@@ -63,48 +63,95 @@ def ngram_sets(texts: Sequence[str | None], words: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
-def _missing(size: int, percent: int) -> int:
-    """N-grams of a set that a linked partner may lack."""
-    return (100 - percent) * size // 100
+def _size_classes(percent: int) -> Iterator[tuple[int, int]]:
+    """Smallest and largest size of each class; linked sets lie in one class or in neighbouring ones."""
+    low = 1
+    while True:
+        high = low * 100 // percent
+        yield low, high
+        low = high + 1
 
 
-def _spare(size: int, percent: int) -> int:
-    """N-grams that a set offers beyond those which a partner may lack."""
-    return _missing(size, percent) // 2
+class Fragments:
+    """One hash for the n-grams that a set has in each fragment of their order.
 
+    Two linked sets have a hash in common.  They share a size class, its own or the
+    next one's, and at most ``differing`` n-grams of a class's sets are not in both; so many fragments can
+    differ, and more are filled.  Where a set fills fewer, it also offers the fragments of another
+    order of the n-grams, until one fills enough.
+    """
 
-def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set size, a 128-bit key of the set, its first n-grams in hash
-    order (48 bits of each), and how many of these a partner shares at least."""
+    def __init__(self, percent: int):
+        self._percent = percent
+        self._classes = _size_classes(percent)
+        self._bounds: list[tuple[int, int, np.ndarray]] = []
+
+    def _class(self, i: int) -> tuple[int, int, np.ndarray]:
+        """Largest size, n-grams that linked sets up to it differ in, and where fragments begin."""
+        while len(self._bounds) <= i:
+            _, high = next(self._classes)
+            differing = 2 * high * (100 - self._percent) // (100 + self._percent)
+            count = differing + differing // 8 + 3
+            starts = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
+            self._bounds.append((high, differing, starts))
+        return self._bounds[i]
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        own = 0
+        while self._class(own)[0] < len(grams):
+            own += 1
+        out = []
+        for i in (own, own + 1):
+            _, differing, starts = self._class(i)
+            ordered, order = grams, 0
+            while True:
+                first = np.searchsorted(ordered, starts)
+                filled = np.flatnonzero(np.diff(first, append=len(ordered)))
+                salt = np.uint64((order << 48) + (i << 32))
+                sums = np.add.reduceat(mix(ordered + np.uint64(1)), first[filled])
+                out.append(mix(sums + mix(filled.astype(np.uint64) + salt)))
+                if len(filled) > differing:
+                    break
+                order += 1
+                ordered = np.sort(mix(grams + np.uint64(order)))
+        return np.concatenate(out)
+
+
+def _described(docs: DataFrame, words: int) -> DataFrame:
+    """Each document's set size and a 128-bit key of the set."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for s in ngram_sets(batch["text"], words):
-                n = len(s)
-                smallest_partner = -(-percent * n // 100)
-                out.append((n, *(int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, mix(s + np.uint64(1)))),
-                            (s[:_missing(n, percent) + _spare(n, percent) + 1] >> np.uint64(16)).view(np.int64),
-                            _spare(smallest_partner, percent) + 1))
-            frame = pd.DataFrame(out, columns=["n_shingles", "key_1", "key_2", "first", "shared"])
+            out = [(len(s), *(int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, mix(s + np.uint64(1)))))
+                   for s in ngram_sets(batch["text"], words)]
+            frame = pd.DataFrame(out, columns=["n_shingles", "key_1", "key_2"])
             frame.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield frame
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        rows, "doc_id long, n_shingles int, key_1 long, key_2 long, first array<long>, shared int")
+        rows, "doc_id long, n_shingles int, key_1 long, key_2 long")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """``node, component`` for classes that share one of their rarest repeated n-grams."""
-    tokens = classes.select("rep", "shared", F.explode("first").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = Window.partitionBy("rep")
-    rare = (tokens.join(repeated, "token")
-            .withColumn("place", F.row_number().over(own.orderBy("n", "token")))
-            .withColumn("repeats", F.count(F.lit(1)).over(own))
-            .where("place <= repeats - shared + 1").select("rep", "token"))
-    rare = tables.stored(rare, "rare-ngrams")
-    first = rare.groupBy("token").agg(F.min("rep").alias("dst"))
-    return connected_components(rare.join(first, "token").select(F.col("rep").alias("src"), "dst").distinct())
+def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for sets, by ``key_1``, that are equal to another in a fragment."""
+    def offered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fragments, seen = Fragments(percent), set()
+        for batch in batches:
+            keys, nodes = [np.zeros(0, dtype=np.uint64)], []
+            for s in ngram_sets(batch["text"], words):
+                node = int(s.sum(dtype=np.uint64).astype(np.int64))
+                if len(s) and node not in seen:
+                    seen.add(node)
+                    keys.append(fragments(s))
+                    nodes.append((node, len(keys[-1])))
+            if len(seen) > SEEN_SETS:
+                seen.clear()
+            node, n = np.array(nodes, dtype=np.int64).reshape(-1, 2).T
+            yield pd.DataFrame({"fragment": np.concatenate(keys).view(np.int64), "node": np.repeat(node, n)})
+
+    least = F.min("node").over(Window.partitionBy("fragment").orderBy("node"))
+    offers = docs.where("doc_id is not null").select("text").mapInPandas(offered, "fragment long, node long")
+    pairs = offers.withColumn("least", least).where("node > least")
+    return connected_components(pairs.select(F.col("node").alias("src"), F.col("least").alias("dst")).distinct())
 
 
 def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
@@ -148,11 +195,6 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataF
     return edges[edges.src != edges.dst]
 
 
-def _broadcast_if_small(ids: DataFrame) -> DataFrame:
-    """A stored table of ids, to be sent to all tasks if it has at most ``MAX_BROADCAST_IDS`` rows."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def _block_counts(members: DataFrame) -> DataFrame:
     """``component, blocks``: enough blocks to bound the n-grams and the documents of each."""
     needed = F.greatest(F.sum("n_shingles") / BLOCK_NGRAMS, F.count(F.lit(1)) / BLOCK_DOCS)
@@ -162,7 +204,7 @@ def _block_counts(members: DataFrame) -> DataFrame:
 def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``src, dst`` that connect the linked classes of every candidate group."""
     sizes = _block_counts(members)
-    members = _broadcast_if_small(tables.stored(members.join(sizes, "component"), "candidate-groups"))
+    members = tables.stored(members.join(sizes, "component"), "candidate-groups")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,7 +213,8 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = (docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members, "rep")
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
+    paired = (tables.likely_among(texts, members, "rep").join(members, "rep")
               .select("component", "rep", "blocks", "text")
               .mapInPandas(sets, "component long, rep long, blocks int, grams array<long>")
               .select("component", "rep", "grams", block.alias("block"), other.alias("other"))
@@ -197,17 +240,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``component_id`` is the smallest id that a document reaches by links, itself
     included.  Null, empty and blank texts link with nothing.  Ids should be unique
     and not null: a row without an id stands alone, with a null component.
-    ``percent`` must be above 50.
+    ``percent`` must be 80 or more: less alike sets differ in too many fragments.
     """
-    described = tables.stored(_described(docs, words, percent), "ngram-sets")
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
+    described = tables.stored(_described(docs, words), "ngram-sets")
     key = ["n_shingles", "key_1", "key_2"]
     filled = described.where("n_shingles > 0 and doc_id is not null")
     reps = tables.stored(filled.groupBy(*key).agg(F.min("doc_id").alias("rep")), "ngram-classes")
-    copies = filled.select("doc_id", *key).join(reps, key).where("doc_id > rep").select("doc_id")
-    classes = (filled.join(_broadcast_if_small(tables.stored(copies, "ngram-copies")), "doc_id", "left_anti")
-               .withColumnRenamed("doc_id", "rep"))
-    groups = _candidate_groups(classes)
-    members = classes.select("rep", "n_shingles").join(groups.withColumnRenamed("node", "rep"), "rep")
+    groups = _candidate_groups(docs, words, percent).withColumnRenamed("node", "key_1")
+    members = reps.join(groups, "key_1").select("component", "rep", "n_shingles")
     found = connected_components(_links(members, docs, words, percent)).withColumnRenamed("node", "rep")
     reps = reps.join(found, "rep", "left").select(*key, F.coalesce("component", "rep").alias("component"))
     return described.join(reps, key, "left").select(

@@ -69,6 +69,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and few others, without a shuffle.
+
+    Keys leave one bit each in 4,096 bitmaps of 4 KB, so the tasks get 16 MB at most, however
+    many keys there are.  A join behind it moves little more than the rows it keeps.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 27))
+    bitmap, at = F.shiftright(place, 15), place % 32768
+    bitmaps = wanted.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmaps), bitmap == F.col("_bitmap"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
