@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -85,10 +86,13 @@ def find_spans(text: str, vocabulary: tiktoken.Encoding, max_ratio: float = MAX_
         if ":" in text or "=" in text else []
     found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = sorted(found)
+    ahead, near = deque(sorted(found)), []
     for m in CANDIDATE.finditer(text):
         at = m.start()
-        taken = [(a - at, b - at) for a, b, _ in known if a < m.end() and at < b]
+        while ahead and ahead[0][0] < m.end():
+            near.append(ahead.popleft())
+        near = [span for span in near if at < span[1]]
+        taken = [(a - at, b - at) for a, b, _ in near]
         found += [(at + a, at + b, 3) for a, b in _random_parts(m[0], vocabulary, max_ratio, taken)]
     return [(a, b, KINDS[kind]) for a, b, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 

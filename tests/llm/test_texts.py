@@ -23,6 +23,17 @@ def test_secret_spans(spark):
     assert (clean[0], clean[1], clean[6], clean[9], clean[10]) == ("😀 [assign]' end", "token=short", "see [random] here", None, "")
 
 
+def test_many_secrets_in_one_text():
+    """Each of many made-up secrets is found as it is alone."""
+    vocabulary = secrets._vocabulary(secrets.ranks_path())
+    parts = ["token=abcdefghijkl0123456789abcdef ", "see qZ7xV2kLp9Wm4RtY8bNc here ", "0123456789abcdef0 ", "plain words "]
+    expected, text = [], ""
+    for part in parts * 500:
+        expected += [(len(text) + a, len(text) + b, kind) for a, b, kind in secrets.find_spans(part, vocabulary)]
+        text += part
+    assert secrets.find_spans(text, vocabulary) == expected and len(expected) >= 1500
+
+
 def test_random_strings_joined_to_words():
     """Random strings made up for the test are found as often after words as alone."""
     vocabulary, rnd = secrets._vocabulary(secrets.ranks_path()), random.Random(6)
