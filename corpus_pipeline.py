@@ -8,17 +8,22 @@ it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallwatch.llm import bpe, jaccard, language, mixing, secrets, tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any text to read: null, blank, or no letter at all."""
+    """Gives documents without a language the one their text is in.
+
+    Drops documents without any text to read: null, blank, or no letter at all.
+    """
     model = language.fit_languages(docs, docs["lang"].isNotNull())
     if model is None:  # no document has a language to learn from
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = language.identify_languages(docs, model)
-    return found.where(found["lang_pred"] != language.UNKNOWN).select(*docs.columns)
+    return (found.where(found["lang_pred"] != language.UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
