@@ -10,6 +10,8 @@ group:
    sets are equal in one fragment at least.  A task gives each fragment's n-grams one hash, and
    classes that share a hash become candidates.  Passages that many documents quote don't
    bring them together, as each document's own n-grams fall into the same fragments.
+   Below 90 percent, fragments would hold too few n-grams for that; there, classes become candidates that
+   share one of their rarest n-grams.
 3. Candidates that hang together form a group, cut into blocks of bounded size.
 4. For each pair of blocks, overlaps are counted in one fragment after the other by
    matrix products and summed for each pair of documents.  The task returns a spanning forest of the links that it
@@ -20,7 +22,7 @@ No step writes all pairs of a group, and no task holds more than two blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -63,38 +65,29 @@ def ngram_sets(texts: Sequence[str | None], words: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
-def _size_classes(percent: int) -> Iterator[tuple[int, int]]:
-    """Smallest and largest size of each class; linked sets lie in one class or in neighbouring ones."""
-    low = 1
-    while True:
-        high = low * 100 // percent
-        yield low, high
-        low = high + 1
-
-
 class Fragments:
     """One hash for the n-grams that a set has in each fragment of their order.
 
-    Two linked sets have a hash in common.  They share a size class, its own or the
-    next one's, and at most ``differing`` n-grams of a class's sets are not in both; so many fragments can
-    differ, and more are filled.  Where a set fills fewer, it also offers the fragments of another
-    order of the n-grams, until one fills enough.
+    Two linked sets have a hash in common.  Sizes are cut into classes so that linked sets lie in
+    one class or in neighbouring ones, and a set takes part in its own class and the next.  There,
+    linked sets differ in ``differing`` n-grams at most.  So many fragments can differ, and more are
+    filled; where a set fills fewer, it also offers the fragments of another order of the
+    n-grams, until one fills enough.
     """
 
     def __init__(self, percent: int):
         self._percent = percent
-        self._classes = _size_classes(percent)
-        self._bounds: list[tuple[int, int, np.ndarray]] = []
+        self._classes: list[tuple[int, int, np.ndarray]] = []
 
     def _class(self, i: int) -> tuple[int, int, np.ndarray]:
         """Largest size, n-grams that linked sets up to it differ in, and where fragments begin."""
-        while len(self._bounds) <= i:
-            _, high = next(self._classes)
+        while len(self._classes) <= i:
+            high = ((self._classes[-1][0] if self._classes else 0) + 1) * 100 // self._percent
             differing = 2 * high * (100 - self._percent) // (100 + self._percent)
             count = differing + differing // 8 + 3
             starts = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
-            self._bounds.append((high, differing, starts))
-        return self._bounds[i]
+            self._classes.append((high, differing, starts))
+        return self._classes[i]
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         own = 0
@@ -131,27 +124,59 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         rows, "doc_id long, n_shingles int, key_1 long, key_2 long")
 
 
-def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, component`` for sets, by ``key_1``, that are equal to another in a fragment."""
-    def offered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fragments, seen = Fragments(percent), set()
+def _offered(docs: DataFrame, words: int, offers: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``node, n_shingles, offers`` of every set, by ``key_1``; a task offers equal sets once."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
-            keys, nodes = [np.zeros(0, dtype=np.uint64)], []
+            out = []
             for s in ngram_sets(batch["text"], words):
                 node = int(s.sum(dtype=np.uint64).astype(np.int64))
                 if len(s) and node not in seen:
                     seen.add(node)
-                    keys.append(fragments(s))
-                    nodes.append((node, len(keys[-1])))
+                    out.append((node, len(s), offers(s).view(np.int64)))
             if len(seen) > SEEN_SETS:
                 seen.clear()
-            node, n = np.array(nodes, dtype=np.int64).reshape(-1, 2).T
-            yield pd.DataFrame({"fragment": np.concatenate(keys).view(np.int64), "node": np.repeat(node, n)})
+            yield pd.DataFrame(out, columns=["node", "n_shingles", "offers"])
+
+    return docs.where("doc_id is not null").select("text").mapInPandas(rows, "node long, n_shingles int, offers array<long>")
+
 
+def _same_fragments(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges between sets that are equal in a fragment."""
+    offers = _offered(docs, words, Fragments(percent)).select("node", F.explode("offers").alias("fragment"))
     least = F.min("node").over(Window.partitionBy("fragment").orderBy("node"))
-    offers = docs.where("doc_id is not null").select("text").mapInPandas(offered, "fragment long, node long")
-    pairs = offers.withColumn("least", least).where("node > least")
-    return connected_components(pairs.select(F.col("node").alias("src"), F.col("least").alias("dst")).distinct())
+    return offers.withColumn("least", least).where("node > least").select(F.col("node").alias("src"), F.col("least").alias("dst"))
+
+
+def _same_rare_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges between sets that share one of their rarest n-grams.
+
+    A set offers its first n-grams in hash order: as many as a partner may lack, and half as many
+    again.  A partner has some of these, so a set can do without that many of the most frequent.
+    """
+    def first(s: np.ndarray) -> np.ndarray:
+        lacking = (100 - percent) * len(s) // 100
+        return s[:lacking + lacking // 2 + 1] >> np.uint64(16)
+
+    sets = tables.stored(_offered(docs, words, first), "first-ngrams")
+    smallest_partner = f"((n_shingles * {percent} + 99) div 100)"
+    shared = F.expr(f"({100 - percent} * {smallest_partner} div 100) div 2 + 1").alias("shared")
+    offers = sets.select("node", shared, F.explode("offers").alias("ngram"))
+    repeated = (offers.groupBy("ngram").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+                .where("low < high").select("ngram", "n"))
+    own = Window.partitionBy("node")
+    rare = (offers.join(repeated, "ngram").withColumn("place", F.dense_rank().over(own.orderBy("n", "ngram")))
+            .withColumn("repeats", F.max("place").over(own)).where("place <= repeats - shared + 1"))
+    rare = tables.stored(rare.select("node", "ngram"), "rare-ngrams")
+    least = rare.groupBy("ngram").agg(F.min("node").alias("dst"))
+    return rare.join(least, "ngram").select(F.col("node").alias("src"), "dst").where("src > dst")
+
+
+def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for sets, by ``key_1``, that may link with another."""
+    edges = _same_fragments if percent >= 90 else _same_rare_ngrams
+    return connected_components(edges(docs, words, percent).distinct())
 
 
 def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
