@@ -132,7 +132,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return pd.DataFrame({"lang_pred": names, "score": scores.astype(float)})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.select(*kept, predicted("text").alias("_found"))
+    # Spark would repeat a deterministic function for a filter on its result
+    found = docs.select(*kept, predicted.asNondeterministic()("text").alias("_found"))
     return found.select(*kept, "_found.lang_pred", "_found.score")
 
 
