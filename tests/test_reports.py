@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fallwatch import schemas
-from fallwatch.plans import changes, peers, reconcile, resend, study
+from fallwatch.plans import changes, clocks, peers, reconcile, resend, study
 from fallwatch.sources.topics import read_topic, read_topic_stream
 from fallwatch.streaming import overview
 from fallwatch.streaming.runner import await_all
@@ -112,3 +112,15 @@ def test_study_rows_hide_who_took_part(spark):
     assert [(r.participant, r.test_no, r.study_day, r.birth_year, r.score) for r in rows] == [(who, 1, 0, 1948, 1.0), (who, 2, 2, 1948, None)]
     assert all(r.gaps_s == [1.0] * 29 for r in rows)
     assert study.study_rows(*args, b"other").first().participant != who
+
+
+def test_wrong_clocks_are_found_and_stay_repaired(spark):
+    late = dt.timedelta(days=3)
+    taps = [(i, "a", "late", T0 + dt.timedelta(seconds=i), T0 + late + dt.timedelta(seconds=i)) for i in range(10)]
+    taps[4] = (4, "a", "late", T0 - dt.timedelta(hours=7), taps[4][4])
+    taps += [(4, "a", "late", taps[4][3], taps[4][4] + late), (50, "a", None, T0, T0 + late)]
+    table = spark.createDataFrame(taps, schemas.STEP_TAP)
+    wrong = clocks.wrong_times(table)
+    assert [(r.step_id, r.corrected_at.replace(tzinfo=dt.timezone.utc)) for r in wrong.collect()] == [(4, T0 + dt.timedelta(seconds=4))]
+    repaired = clocks.with_true_times(table, wrong)
+    assert repaired.count() == 12 and clocks.wrong_times(repaired).count() == 0
