@@ -79,3 +79,13 @@ def test_pieces_encoded_together_equal_the_library():
     texts = ["Straße!! ÀÉ, don't a,b x.&; İst ª, ß", "a\x00b \x00 word, word", ", . é́ é, <|endoftext|>. Ab", "", None]
     got = token_files._encoder(path)(texts)
     assert [x.tolist() for x in got] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_long_words_in_a_regular_pattern_are_told_apart(library):
+    """Words whose letters alternate by the parity of their place's bits, which sums of powers confuse."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    texts = [word, word.translate({97: "b", 98: "a"})]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert expected[0] != expected[1]
+    assert [x.tolist() for x in bpe.load(bpe.tokenizer_path()).encode(texts)] == expected
+    assert [x.tolist() for x in token_files._encoder(bpe.tokenizer_path())(texts)] == expected
