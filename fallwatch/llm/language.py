@@ -107,7 +107,7 @@ def fit_languages(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER
                     for p in ngram_presence(t)]
             yield pd.DataFrame({"lang": batch["lang"], "place": batch["place"], "presence": rows})
 
-    rows = (docs.select("doc_id", "text").join(sample, "doc_id").select("lang", "place", "text")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("lang", "place", "text")
             .mapInPandas(packed, "lang string, place int, presence binary").collect())
     if not rows:
         return None
