@@ -7,7 +7,11 @@ neighbours each, chosen so that no neighbour is much closer to another one than
 the vector (robust pruning).  The neighbour lists of a vector from all of its shards
 are united.  A search starts at a shard's medoid and at the vector itself, walks to
 the closest vectors, and goes on from every vector in range until it meets no new
-one.  Cosines of the found pairs are computed in double precision.
+one.  Only vectors that the walk meets are compared with the query.  What it finds is
+verified in double precision.
+
+The links of some vectors are then checked against all others.  Where too many are missing, the
+search runs again with each vector in more shards.
 
 A shard that holds many vectors, such as a large group of near copies, is cut into
 parts with a graph each, and its vectors search the graphs of all parts.
@@ -27,14 +31,16 @@ from fallwatch.llm import tables
 from fallwatch.operators.components import connected_components
 
 SHARD_SIZE = 1000      # vectors per centre
-MAX_CENTRES = 1024     # per label; above that, shards have more parts
+MAX_CENTRES = 1000     # per label; above that, shards have more parts
 PART_SIZE = 1024       # vectors in one graph, about
-OVERLAP = 3            # shards that hold a vector
+OVERLAPS = (3, 12, 48)  # shards that hold a vector, and more of them if links are missing
+LEAST_RECALL = 0.9
 CANDIDATES = 48        # nearest vectors considered as neighbours
 DEGREE = 16            # neighbours kept
 SLACK = 1.2            # how much closer a neighbour must be to prune another
 BEAM = 16              # vectors a walk expands before it looks at the range
 AUDITED = 200          # vectors compared with all others to measure recall
+ROUGH = 1e-5           # more than single precision is off
 _BLOCK = 512
 
 
@@ -45,7 +51,9 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 def robust_prune(x: np.ndarray, candidates: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Up to ``DEGREE`` neighbours for each of ``rows`` from its candidates, nearest first; -1 pads."""
-    own = 1 - np.einsum("rd,rcd->rc", x[rows], x[candidates])
+    held = x[candidates]
+    own = 1 - np.einsum("rd,rcd->rc", x[rows], held)
+    between = 1 - held @ held.transpose(0, 2, 1)
     own[candidates == rows[:, None]] = np.inf
     out = np.full((len(rows), DEGREE), -1)
     line = np.arange(len(rows))
@@ -53,15 +61,14 @@ def robust_prune(x: np.ndarray, candidates: np.ndarray, rows: np.ndarray) -> np.
         pick = own.argmin(axis=1)
         open_ = np.isfinite(own[line, pick])
         out[open_, k] = candidates[line, pick][open_]
-        between = 1 - np.einsum("rd,rcd->rc", x[candidates[line, pick]], x[candidates])
-        own[SLACK * between <= own] = np.inf
+        own[SLACK * between[line, pick] <= own] = np.inf
         own[line, pick] = np.inf
     return out
 
 
 def build_graph(x: np.ndarray) -> np.ndarray:
     """Neighbours of each unit vector of a shard: pruned near ones and some far ones."""
-    n = len(x)
+    n, x = len(x), x.astype(np.float32)
     far = np.random.default_rng(0).integers(0, n, size=(n, 8))
     out = []
     for a in range(0, n, _BLOCK):
@@ -71,32 +78,54 @@ def build_graph(x: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def cosines(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """Where ``wanted`` holds, and the products of these rows of ``left`` with those of ``right``."""
+    at = np.nonzero(wanted)
+    rows, columns = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
+    if 4 * len(at[0]) <= len(rows) * len(columns):
+        return at, np.einsum("pd,pd->p", left[at[0]], right[at[1]])
+    return at, (left[rows] @ right[columns].T)[wanted[np.ix_(rows, columns)]]
+
+
 def range_search(x: np.ndarray, linked: np.ndarray, queries: np.ndarray, own: np.ndarray | None,
                  threshold: float) -> np.ndarray:
     """For each query vector, which rows of ``x`` with a cosine of ``threshold`` or more the walk meets.
 
     ``linked[i, j]`` is 1.0 where ``j`` is a neighbour of ``i``.  ``own`` gives the
     queries' rows if they are in ``x``; a walk starts there too, and leaves them out.
+    Walks go by single precision, and what they find is verified in double precision.
     """
-    line = np.arange(len(queries))
-    medoid = int((x @ x.mean(axis=0)).argmax())
+    line, neighbours = np.arange(len(queries)), linked > 0
+    rough_queries, rough_x = queries.astype(np.float32), x.astype(np.float32)
     seen = np.zeros((len(queries), len(x)), dtype=bool)
-    seen[:, medoid] = True
+    in_range = seen.copy()
+    ahead = np.full(seen.shape, -np.inf, dtype=np.float32)  # vectors that a walk has met but not gone on from
+
+    def meet(reached: np.ndarray) -> None:
+        at, closeness = cosines(rough_queries, rough_x, reached & ~seen)
+        ahead[at], seen[at], in_range[at] = closeness, True, closeness >= threshold - ROUGH
+
+    start = np.zeros_like(seen)
+    start[:, int((x @ x.mean(axis=0)).argmax())] = True
     if own is not None:
-        seen[line, own] = True
-    closeness = queries @ x.T
-    done = np.zeros_like(seen)
+        start[line, own] = True
+    meet(start)
     for _ in range(BEAM):
-        best = np.where(seen & ~done, closeness, -np.inf).argmax(axis=1)
-        done[line, best] = True
-        seen |= linked[best] > 0
-    while (step := seen & ~done & (closeness >= threshold - 1e-9)).any():
-        done |= step
-        active = step.any(axis=1)
-        seen[active] |= step[active].astype(np.float32) @ linked > 0
+        best = ahead.argmax(axis=1)
+        moves = ahead[line, best] > -np.inf
+        ahead[line, best] = -np.inf
+        meet(neighbours[best] & moves[:, None])
+    while (step := ahead >= threshold - ROUGH).any():
+        ahead[step] = -np.inf
+        active = np.flatnonzero(step.any(axis=1))
+        reached = np.zeros_like(seen)
+        reached[active] = step[active].astype(np.float32) @ linked > 0
+        meet(reached)
     if own is not None:
-        seen[line, own] = False
-    return seen & (closeness >= threshold)
+        in_range[line, own] = False
+    at, exact = cosines(queries, x, in_range)
+    in_range[at] = exact >= threshold
+    return in_range
 
 
 def _smallest_reached(ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -147,8 +176,8 @@ def spread_centres(x: np.ndarray, threshold: float) -> np.ndarray:
     return np.sort(kept)
 
 
-def _dealt(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Nodes in the shards of their ``OVERLAP`` nearest centres; ``home`` marks the nearest.
+def _dealt(nodes: DataFrame, threshold: float, overlap: int) -> DataFrame:
+    """Nodes in the shards of their ``overlap`` nearest centres; ``home`` marks the nearest.
 
     Centres are vectors drawn by a hash of their ids, one for every ``SHARD_SIZE`` and
     at most ``MAX_CENTRES`` for each label, without those close to another centre.
@@ -170,7 +199,7 @@ def _dealt(nodes: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             for _, group in batch.groupby("space"):
                 centre = _unit(pd.Series(list(group["centres"].iloc[0])))
-                near = np.argsort(-(_unit(group["embedding"]) @ centre.T), axis=1, kind="stable")[:, :OVERLAP]
+                near = np.argsort(-(_unit(group["embedding"]) @ centre.T), axis=1, kind="stable")[:, :overlap]
                 rows = np.repeat(np.arange(len(group)), near.shape[1])
                 out = group.drop(columns="centres").iloc[rows].copy()
                 out["shard"] = near.ravel()
@@ -201,19 +230,13 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float) -> float:
     return total[1] / total[0] if total[0] else 1.0
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
-    """``vec_id, n_links, component_id, kept, recall`` for ``vec_id, embedding, label``.
+def _links(nodes: DataFrame, threshold: float, overlap: int) -> DataFrame:
+    """``node, others, reached``: how many vectors a node links with, and the smallest node it reaches.
 
-    Vectors link when their labels are equal and their cosine reaches ``threshold``.
-    Null labels, and vectors that are null, empty, zero or not finite in a component,
-    link with nothing; neither do vectors of different lengths.  ``component_id`` is
-    the smallest id reached by links and ``kept`` marks that vector.  ``recall`` is
-    measured against a full comparison for a fixed number of vectors.
+    A node has a row for each pair of parts that it has links in.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), "label")
-    nodes = tables.stored(_nodes(vectors), "vector-nodes")
     shard = ["space", "shard"]
-    shards = tables.stored(_dealt(nodes, threshold), "vector-shards")
+    shards = tables.stored(_dealt(nodes, threshold, overlap), "vector-shards")
     parts = shards.groupBy(*shard).agg(F.ceil(F.count(F.lit(1)) / PART_SIZE).cast("int").alias("parts"))
     shards = shards.join(F.broadcast(parts), shard).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
 
@@ -247,11 +270,29 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     pairs = (shards.join(graph, "node").select("*", other)
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    found = tables.stored(pairs.groupBy(*shard, "low", "high").applyInPandas(
+    return tables.stored(pairs.groupBy(*shard, "low", "high").applyInPandas(
         search, "node long, others long, reached long"), "vector-links")
-    counts = found.groupBy("node").agg(F.sum("others").alias("others"))
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
+    """``vec_id, n_links, component_id, kept, recall`` for ``vec_id, embedding, label``.
+
+    Vectors link when their labels are equal and their cosine reaches ``threshold``.
+    Null labels, and vectors that are null, empty, zero or not finite in a component,
+    link with nothing; neither do vectors of different lengths.  ``component_id`` is
+    the smallest id reached by links and ``kept`` marks that vector.  ``recall`` is
+    measured against a full comparison for a fixed number of vectors; below ``LEAST_RECALL``, the
+    search is repeated in more shards.
+    """
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), "label")
+    nodes = tables.stored(_nodes(vectors), "vector-nodes")
+    for overlap in OVERLAPS:
+        found = _links(nodes, threshold, overlap)
+        counts = found.groupBy("node").agg(F.sum("others").alias("others"))
+        recall = _audit(nodes, counts, threshold)
+        if recall >= LEAST_RECALL:
+            break
     groups = connected_components(found.where("node != reached").select(F.col("node").alias("src"), F.col("reached").alias("dst")))
-    recall = _audit(nodes, counts, threshold)
     joined = nodes.join(counts, "node", "left").join(groups, "node", "left").select(
         "space", "embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
