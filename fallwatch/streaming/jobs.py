@@ -193,7 +193,8 @@ def start_enrich_with_latest(risk_stream: DataFrame, latest_table: str, output:
             rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{waiting}/{batch_id - 1}"))
         latest = read_keyed(spark, latest_table, "email STRING, birthYear STRING")
         overwrite_batch(enrichment.enrich_latest(rows, latest), output, batch_id)
-        (rows.join(latest, rows["customer"] == latest["email"], "left_anti")
+        (rows.where(F.col("customer").isNotNull())  # the others never match
+         .join(latest, rows["customer"] == latest["email"], "left_anti")
          .write.mode("overwrite").parquet(f"{waiting}/{batch_id}"))
     return _foreach(risk_stream, write, checkpoint, trigger)
 
