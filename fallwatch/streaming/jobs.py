@@ -29,6 +29,7 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType
 from fallwatch import schemas
 from fallwatch.functions import codec
 from fallwatch.functions.time import plausible_time, utc_midnight
+from fallwatch.operators.once import evaluate_once
 from fallwatch.plans import assessments, audit, changes, enrichment, profiles, risk, scores
 from fallwatch.session import table_path
 from fallwatch.sources.files import path_exists
@@ -539,25 +540,25 @@ def closed_tests(tap_stream: DataFrame, lateness: str = "5 days", gap: str = "2
     session, and append mode emits it once the watermark - the newest tap
     time minus ``lateness`` - passes the session's end.  Late uploads within
     ``lateness`` still count.  A tap dated after its arrival takes part by its time of
-    arrival.  Uploads that only repeat a tap stop before the per-token state, which holds a test's about
-    30 taps; each step counts once at its earliest tap time, and the customer is
-    the smallest text over all copies.
+    arrival.  The state has one row for each open test, with its about
+    30 taps: an upload that only repeats a tap adds nothing to it.  Each step counts once at its
+    earliest tap time, and the customer is the smallest text over all copies.
     """
     taps = (tap_stream.where(F.col("test_token").isNotNull())
             .withColumn("event_time", plausible_time("tapped_at", "received_at"))
-            .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["test_token", "step_id", "tapped_at", "customer"]))
+            .withWatermark("event_time", lateness))
     g = (taps.groupBy("test_token", F.session_window("event_time", gap).alias("s"))
          .agg(F.min("customer").alias("customer"),
-              F.collect_list(F.struct("step_id", "tapped_at")).alias("copies")))
-    by_step = F.array_sort("copies")
-    first_copy = F.filter(by_step, lambda x, i: (i == 0)
-                          | (F.element_at(by_step, i).getField("step_id") != x.getField("step_id")))
+              F.collect_set(F.struct("step_id", "tapped_at")).alias("copies")))
+    # sorted once per test, not again for each of its taps
+    g = evaluate_once(g, keep=["test_token", "customer"], by_step=F.array_sort("copies"))
+    first_copy = F.filter("by_step", lambda x, i: (i == 0)
+                          | (F.element_at("by_step", i).getField("step_id") != x.getField("step_id")))
     steps = F.array_sort(F.transform(first_copy, lambda x: F.struct(
         x.getField("tapped_at").alias("tapped_at"), x.getField("step_id").alias("step_id"))))
     n_taps = F.size("steps").cast("long")
     completed = n_taps >= steps_per_test
-    return (g.select("test_token", "customer", steps.alias("steps"))
+    return (evaluate_once(g, keep=["test_token", "customer"], steps=steps)
             .select("test_token", "customer", n_taps.alias("n_taps"),
                     F.element_at("steps", 1).getField("tapped_at").alias("started"),
                     F.element_at("steps", -1).getField("tapped_at").alias("last_tap"),

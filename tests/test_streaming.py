@@ -290,3 +290,13 @@ def test_quarantined_taps_survive_a_new_checkpoint(spark):
         await_all(jobs.start_tap_landing(taps, f"{root}/taps", f"{root}/quarantine", f"{root}/ckpt-{run}"))
     got = {r.step_id: r.n_copies for r in read_keyed(spark, f"{root}/quarantine").collect()}
     assert got == {1: 2, 2: 1, 3: 1}
+
+
+def test_state_of_an_open_test_is_one_row(spark):
+    root = tempfile.mkdtemp(prefix="open-tests-")
+    t = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    taps = [(i, "a", token, t + dt.timedelta(seconds=i), t) for token in ("one", "two") for i in range(40)]
+    spark.createDataFrame(taps * 2, schemas.STEP_TAP).write.parquet(f"{root}/taps")
+    query = jobs.start_test_completion(spark.readStream.schema(schemas.STEP_TAP).parquet(f"{root}/taps"), f"{root}/tests", f"{root}/ckpt")
+    await_all(query)
+    assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == 2
