@@ -90,10 +90,12 @@ def _rewrite(new: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame
              bucket_on: Sequence[str], bucket_expr: Column | None, bucket_rows: int) -> None:
     """Publishes the touched buckets with ``combine(new rows, stored rows)`` in them.
 
-    The driver gets one number for each bucket, never rows.
+    The driver gets one number
+    for each bucket, never rows.  Rows that the caller has persisted stay so.
     """
     spark, before = new.sparkSession, current_version(new.sparkSession, path)
-    new = new.persist()
+    held = new.storageLevel.useMemory or new.storageLevel.useDisk
+    new = new if held else new.persist()
     try:
         buckets = before.buckets
         if bucket_expr is None:
@@ -108,7 +110,8 @@ def _rewrite(new: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame
         folder = f"rows/{uuid.uuid4().hex}"
         combine(placed, old).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
     finally:
-        new.unpersist()
+        if not held:
+            new.unpersist()
     parts = {b: p for b, p in before.parts.items() if b not in moved}
     if any(n.startswith(BUCKET) for n in file_names(spark, f"{path}/{folder}")):
         counts = spark.read.parquet(f"{path}/{folder}").groupBy(BUCKET).count().collect()
@@ -156,8 +159,9 @@ def replace_keys(rows: DataFrame, path: str, keys: Sequence[str], bucket_rows: i
     ``rows`` lose all their stored rows and get exactly the new ones.
     """
     def combine(new: DataFrame, old: DataFrame | None) -> DataFrame:
-        return new if old is None else new.unionByName(
+        rows = new if old is None else new.unionByName(
             old.join(new.select(*keys).distinct(), list(keys), "left_anti").select(*new.columns))
+        return rows
 
     _rewrite(rows, path, combine, list(keys), None, bucket_rows)
 

@@ -89,9 +89,10 @@ def start_customer_overview(change_stream: DataFrame, risk_stream: DataFrame, ta
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the overview under ``root`` current as profiles, scores and taps arrive."""
     def write(batch: DataFrame, _: int) -> None:
-        batch.persist()
+        # Spark compresses plain columns in its cache, but not the fields of a struct.
+        profiles, scores, taps = kinds = [batch.where(F.col(kind).isNotNull()).select(f"{kind}.*").persist()
+                                          for kind in ("profile", "scored", "tap")]
         try:
-            profiles, scores, taps = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("profile", "scored", "tap"))
             merge_keyed(profiles, f"{root}/profiles", ["person"], order=["message_time", "offset", "pos", "partition"])
             merge_keyed(scores, f"{root}/scores", ["person", "risk_time"], order=["message_time", "partition", "offset"],
                         bucket_on=["person"])
@@ -103,7 +104,8 @@ def start_customer_overview(change_stream: DataFrame, risk_stream: DataFrame, ta
                 merge_keyed(_overview(persons, root), f"{root}/overview", ["person"])
             persons.unpersist()
         finally:
-            batch.unpersist()
+            for rows in kinds:
+                rows.unpersist()
 
     return (_records(change_stream, risk_stream, tap_stream).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

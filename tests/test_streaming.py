@@ -300,3 +300,10 @@ def test_state_of_an_open_test_is_one_row(spark):
     query = jobs.start_test_completion(spark.readStream.schema(schemas.STEP_TAP).parquet(f"{root}/taps"), f"{root}/tests", f"{root}/ckpt")
     await_all(query)
     assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == 2
+
+
+def test_a_merge_leaves_the_callers_cache_alone(spark):
+    rows = spark.range(10).select("id", F.lit("new").alias("v")).persist()
+    merge_keyed(rows, tempfile.mkdtemp(prefix="cached-"), ["id"])
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
