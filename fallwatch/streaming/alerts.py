@@ -41,13 +41,18 @@ def _slice(days: int) -> Column:
 def slice_declines(events: DataFrame, drop: float = DROP, days: int = DAYS) -> DataFrame:
     """The first score of every slice and those that start a decline within it.
 
-    ``events`` has one row per customer and ``risk_time``, with its ``slice``.
+    ``events`` has one row per customer and ``risk_time``, with its ``slice``.  The days before
+    a score are the start of its own slice and the end of the one before.  A score of the latter counts
+    until ``at``, so both maxima only ever grow along an order: a slice costs its size, not its square.
     """
     columns = ["customer", "slice", "risk_time", "score"]
-    own = events.select(*columns, F.lit(True).alias("own"))
-    before = events.select(*columns, F.lit(False).alias("own")).withColumn("slice", F.col("slice") + 1)
-    by_time = Window.partitionBy(*SLICE).orderBy(F.unix_micros("risk_time"))
-    best = F.max("score").over(by_time.rangeBetween(-_micros(days), -1))
+    time = F.unix_micros("risk_time")
+    own = events.select(*columns, F.lit(True).alias("own"), time.alias("at"))
+    before = (events.select(*columns, F.lit(False).alias("own"), (time + _micros(days)).alias("at"))
+              .withColumn("slice", F.col("slice") + 1))
+    by_time, from_end = (Window.partitionBy(*SLICE).orderBy(at) for at in ("at", F.col("at").desc()))
+    best = F.greatest(F.max(F.when(F.col("own"), F.col("score"))).over(by_time.rangeBetween(Window.unboundedPreceding, -1)),
+                      F.max(F.when(~F.col("own"), F.col("score"))).over(from_end.rangeBetween(Window.unboundedPreceding, 0)))
     worse = F.col("best_score").cast("double") - F.col("score").cast("double") >= drop
     rows = (own.unionByName(before).withColumn("best_score", best).where("own")
             .withColumn("low", F.coalesce(worse, F.lit(False)))

@@ -66,3 +66,10 @@ def test_slices_far_apart(spark):
     scored = [("a", 0, 20.0), ("a", 24, 0.0), ("a", 24 * 99, 30.0), ("a", 24 * 100, 0.0)]
     assert _alerts(spark, [scored[:2], scored[3:], scored[2:3]], days=2) == {("a", 24, 0.0, 20.0), ("a", 2400, 0.0, 30.0)}
     assert _alerts(spark, [[("a", 0, 1.0)]], days=2) == set()
+
+
+def test_work_of_a_slice_grows_with_its_scores(spark):
+    events = spark.createDataFrame([("a", 0, START, 1.0)], "customer string, slice long, risk_time timestamp, score float")
+    plan = alerts.slice_declines(events)._jdf.queryExecution().executedPlan().toString()
+    assert "RangeFrame, unboundedpreceding" in plan
+    assert "RangeFrame, -" not in plan  # such a frame is read anew for each row
