@@ -57,3 +57,18 @@ def test_birth_year_summary_counts_every_pair(spark):
         [("a", "1950"), ("a", "1950"), ("a", ""), ("b", "1951"), ("d", "1952")], "email string, birthYear string")
     got = {tuple(r) for r in enrichment.pair_summary_by_birth_year(scores, years).collect()}
     assert got == {("1950", 6, 4, 1.0, 2.5, 4.0), ("", 3, 2, 1.0, 2.5, 4.0), ("1951", 1, 0, None, None, None)}
+
+
+def before_shuffle(df) -> str:
+    """What the plan does to scanned rows before they are first shuffled."""
+    steps = []
+    for line in reversed(plan(df).splitlines()):
+        if "Exchange" in line:
+            return "\n".join(steps)
+        steps.append(line)
+    raise AssertionError("no shuffle")
+
+
+def test_distinct_steps_are_not_grouped_before_the_shuffle(spark, tiny_dir):
+    found = before_shuffle(assessments.distinct_token_steps(tables.step_taps(spark, tiny_dir)))
+    assert "FileScan" in found and "Aggregate" not in found and "Sort" not in found
