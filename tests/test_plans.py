@@ -72,3 +72,8 @@ def before_shuffle(df) -> str:
 def test_distinct_steps_are_not_grouped_before_the_shuffle(spark, tiny_dir):
     found = before_shuffle(assessments.distinct_token_steps(tables.step_taps(spark, tiny_dir)))
     assert "FileScan" in found and "Aggregate" not in found and "Sort" not in found
+
+
+def test_copies_of_a_step_are_not_sorted_before_the_shuffle(spark, tiny_dir):
+    found = before_shuffle(assessments.one_copy_per_step(tables.step_taps(spark, tiny_dir)))
+    assert "FileScan" in found and "Sort" not in found
