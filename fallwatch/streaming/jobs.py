@@ -265,9 +265,10 @@ def start_tap_landing(tap_stream: DataFrame, table: str, quarantine: str, checkp
     ids as taps happen, so a batch of uploads rewrites only recent ranges.
     """
     def write(batch: DataFrame, _: int) -> None:
-        accepted, quarantined = assessments.landed_taps(batch)
+        quarantined = batch.where(~assessments.is_attributable())
         columns = quarantined.columns
-        merge_keyed(accepted, table, ["step_id"],
+        # the merge itself keeps one copy of each step
+        merge_keyed(batch.where(assessments.is_attributable()), table, ["step_id"],
                     order=["received_at", "tapped_at", "customer", "test_token"], keep="least",
                     bucket_expr=range_bucket("step_id", STEP_RANGE))
         merge_keyed(quarantined.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies")),

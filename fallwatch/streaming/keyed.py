@@ -90,7 +90,7 @@ def _rewrite(new: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame
              bucket_on: Sequence[str], bucket_expr: Column | None, bucket_rows: int) -> None:
     """Publishes the touched buckets with ``combine(new rows, stored rows)`` in them.
 
-    The driver gets one number
+    ``combine`` also deals the rows to the tasks that write them.  The driver gets one number
     for each bucket, never rows.  Rows that the caller has persisted stay so.
     """
     spark, before = new.sparkSession, current_version(new.sparkSession, path)
@@ -108,7 +108,7 @@ def _rewrite(new: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame
         moved = before.parts if buckets != before.buckets else {b: p for b, p in before.parts.items() if b in touched}
         old = _read(spark, path, list(moved.values())).withColumn(BUCKET, bucket) if moved else None
         folder = f"rows/{uuid.uuid4().hex}"
-        combine(placed, old).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+        combine(placed, old).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
     finally:
         if not held:
             new.unpersist()
@@ -124,6 +124,15 @@ def _rewrite(new: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame
         remove_own_folder(spark, _replaced[path].pop(0)[1])
 
 
+def one_row_per_key(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
+    """The keys with the fields of ``row``, an aggregate over the rows of each key.
+
+    One shuffle by ranges brings the copies of a key together and each bucket's rows into few files.
+    """
+    return (rows.repartitionByRange(BUCKET, *keys).groupBy(BUCKET, *keys).agg(row.alias("_row"))
+            .select(*keys, "_row.*", BUCKET))
+
+
 def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] | None = None,
                 keep: str = "greatest", bucket_on: Sequence[str] | None = None,
                 bucket_expr: Column | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
@@ -145,9 +154,7 @@ def merge_keyed(batch: DataFrame, path: str, keys: Sequence[str], order: Sequenc
         rows = new.withColumn(_NEW, F.lit(True))
         if old is not None:
             rows = rows.unionByName(old.withColumn(_NEW, F.lit(False)))
-        return (rows.groupBy(*keys, BUCKET)
-                .agg(pick(F.struct(*[c for c in cols if c not in keys]), rank).alias("_row"))
-                .select(*keys, "_row.*", BUCKET).select(*cols, BUCKET))
+        return one_row_per_key(rows, keys, pick(F.struct(*[c for c in cols if c not in keys]), rank)).select(*cols, BUCKET)
 
     _rewrite(batch, path, combine, list(bucket_on or keys), bucket_expr, bucket_rows)
 
@@ -161,7 +168,7 @@ def replace_keys(rows: DataFrame, path: str, keys: Sequence[str], bucket_rows: i
     def combine(new: DataFrame, old: DataFrame | None) -> DataFrame:
         rows = new if old is None else new.unionByName(
             old.join(new.select(*keys).distinct(), list(keys), "left_anti").select(*new.columns))
-        return rows
+        return rows.hint("rebalance", BUCKET)
 
     _rewrite(rows, path, combine, list(keys), None, bucket_rows)
 

@@ -307,3 +307,9 @@ def test_a_merge_leaves_the_callers_cache_alone(spark):
     merge_keyed(rows, tempfile.mkdtemp(prefix="cached-"), ["id"])
     assert rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def test_a_merge_shuffles_rows_once(spark):
+    rows = spark.range(10).select("id", (F.col("id") % 3).alias(keyed.BUCKET), F.lit("new").alias("v"))
+    merged = keyed.one_row_per_key(rows, ["id"], F.max(F.struct("v")))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
