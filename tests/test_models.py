@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 
 import pytest
@@ -12,6 +14,7 @@ from fallwatch.plans.sql_fragments import RISK_ROWS, TOKEN_TESTS
 from fallwatch.session import scratch_path
 from fallwatch.sources import tables
 from tests.compare import duck
+from tests.helpers import T0
 
 EXAMPLE_KEYS_SQL = f"""WITH {TOKEN_TESTS}, {RISK_ROWS},
 tests AS (SELECT * FROM token_tests WHERE completed AND customer IS NOT NULL),
@@ -49,6 +52,45 @@ def test_model_beats_mean_out_of_customer(predictions):
     assert scored.where(F.col("prediction").isNull()).count() == 0
 
 
+def made_up_taps(spark):
+    """Taps made up for the tests: three tests with equal times, repeated steps and ids in no order of time."""
+    rows = []
+    for token, n, gap in (("a", 31, 0.7), ("b", 30, 95.0), ("c", 29, 1.0)):
+        for i in range(n):
+            at = T0 + dt.timedelta(seconds=gap * (i - i % 4 // 3) + i * i % 5 / 10 * (i % 4 < 2))
+            step = i * 700 % 9001 + 10_000 * ord(token)
+            rows.append((step, f"{token}@example.com", token, at, at))
+            if i % 6 == 0:
+                rows.append((step, f"{token}@example.com", token, at + dt.timedelta(hours=1), at))
+    return spark.createDataFrame(rows, "step_id long, customer string, test_token string, "
+                                       "tapped_at timestamp, received_at timestamp")
+
+
+def test_cadence_equals_gaps_of_sorted_taps(spark):
+    taps = made_up_taps(spark)
+    first = {}
+    for r in taps.collect():
+        first[r.test_token, r.step_id] = min(r.tapped_at, first.get((r.test_token, r.step_id), r.tapped_at))
+    want = {}
+    for token in "ab":
+        at = sorted(t for (k, _), t in first.items() if k == token)
+        gaps = sorted((y - x).total_seconds() for x, y in zip(at, at[1:]))
+        low, median, high = (gaps[math.ceil(p * len(gaps)) - 1] for p in (0.25, 0.5, 0.75))
+        want[token] = (f"{token}@example.com", len(at), at[29], median, high - low)
+    for seconds in (5, 600):
+        got = {r.test_token: tuple(r)[1:] for r in cadence.test_cadence(taps, bucket_seconds=seconds).collect()}
+        assert got == want
+
+
+def test_cadence_shuffles_single_taps_once(spark, tmp_path):
+    made_up_taps(spark).write.parquet(str(tmp_path / "taps"))
+    tests = cadence.test_cadence(spark.read.parquet(str(tmp_path / "taps")))
+    tests.collect()
+    ran = tests._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    with_steps = [line for line in ran.splitlines() if " Exchange " in line and "_block" in line]
+    assert len(with_steps) == 1 and "ReusedExchange" in ran
+
+
 def test_calculated_scores_are_published_like(spark, small_dir):
     calc = cadence.risk_score_calculation(spark, small_dir)
     rows = calc.collect()
