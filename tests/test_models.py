@@ -91,6 +91,12 @@ def test_cadence_shuffles_single_taps_once(spark, tmp_path):
     assert len(with_steps) == 1 and "ReusedExchange" in ran
 
 
+def test_rhythm_is_not_grouped_again_by_each_reader(spark):
+    rhythm = cadence.customer_rhythm(made_up_taps(spark))
+    assert {(r.customer, r.n_tests) for r in rhythm.collect()} == {("a@example.com", 1), ("b@example.com", 1)}
+    assert "Exchange" not in rhythm._jdf.queryExecution().executedPlan().toString()
+
+
 def test_calculated_scores_are_published_like(spark, small_dir):
     calc = cadence.risk_score_calculation(spark, small_dir)
     rows = calc.collect()
